@@ -49,16 +49,27 @@ def _check_digit(digits: Column, n: int) -> Column:
     """
     total = None
     for i in range(1, n + 1):
-        term = F.substring(digits, i, 1).try_cast("int") * F.lit((n - i) % 8 + 2)
+        term = (F.ascii(F.substring(digits, i, 1)) - F.lit(48)) * F.lit((n - i) % 8 + 2)
         total = term if total is None else total + term
     r = total % 11
     return F.when(r < 2, F.lit(0)).otherwise(F.lit(11) - r)
 
 
-def tax_id_valid(text: Column) -> Column:
-    """Fourteen digits (punctuation ignored), not all equal, and both check digits correct."""
-    d = tax_id_digits(text)
+def digits_valid(d: Column) -> Column:
+    """CNPJ test on a digits-only column: 14 digits, not all equal, both check digits correct.
+
+    Callers should project the digits once (`tax_id_digits`) and pass the column, since the
+    test reads it some thirty times.
+    """
     well_formed = (F.length(d) == 14) & (d != F.repeat(F.substring(d, 1, 1), 14))
-    first_ok = F.substring(d, 13, 1).try_cast("int") == _check_digit(d, 12)
-    second_ok = F.substring(d, 14, 1).try_cast("int") == _check_digit(d, 13)
+    first_ok = (F.ascii(F.substring(d, 13, 1)) - F.lit(48)) == _check_digit(d, 12)
+    second_ok = (F.ascii(F.substring(d, 14, 1)) - F.lit(48)) == _check_digit(d, 13)
     return F.coalesce(F.when(well_formed, first_ok & second_ok).otherwise(F.lit(False)), F.lit(False))
+
+
+def tax_id_valid(text: Column) -> Column:
+    """Fourteen digits (punctuation ignored), not all equal, and both check digits correct.
+
+    For large inputs prefer projecting `tax_id_digits` first and applying `digits_valid`.
+    """
+    return digits_valid(tax_id_digits(text))

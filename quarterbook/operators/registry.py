@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.keys import integer_text, operator_id, tax_id_digits, tax_id_valid
+from ..functions.keys import digits_valid, integer_text, operator_id, tax_id_digits
 from ..functions.text import is_blank
 from .ledger import _ID_SQL, CONSOLIDATED_SQL
 
@@ -61,19 +61,26 @@ def enrich_with_registry(consolidated: DataFrame, registry: DataFrame) -> DataFr
         F.when(F.col("cnpj").isNotNull(), F.lit(FOUND)).otherwise(F.lit(NOT_FOUND)).alias("match_status"))
 
 
-def validation_status(tax_id, amount, legal_name):
-    """Issues joined with ';' in their fixed order, or VALIDO. A null amount raises nothing."""
+def validation_status(tax_id_digits_col, amount, legal_name):
+    """Issues joined with ';' in their fixed order, or VALIDO. A null amount raises nothing.
+
+    Takes the tax id already reduced to its digits (see `tax_id_digits`).
+    """
     issues = F.concat_ws(";",
-                         F.when(~tax_id_valid(tax_id), F.lit(INVALID_TAX_ID)),
+                         F.when(~digits_valid(tax_id_digits_col), F.lit(INVALID_TAX_ID)),
                          F.when(amount <= 0, F.lit(NON_POSITIVE_AMOUNT)),
                          F.when(is_blank(legal_name), F.lit(EMPTY_NAME)))
     return F.coalesce(F.nullif(issues, F.lit("")), F.lit(VALID))
 
 
 def validate_enriched_lines(enriched: DataFrame) -> DataFrame:
-    """Every enriched line plus its validation status; no row is dropped."""
-    return enriched.withColumn("validation_status",
-                               validation_status(F.col("tax_id"), F.col("amount"), F.col("legal_name")))
+    """Every enriched line plus its validation status; no row is dropped.
+
+    The tax id's digits are projected once before the check-digit arithmetic reads them.
+    """
+    with_digits = enriched.withColumn("_digits", tax_id_digits(F.col("tax_id")))
+    status = validation_status(F.col("_digits"), F.col("amount"), F.col("legal_name"))
+    return with_digits.withColumn("validation_status", status).drop("_digits")
 
 
 def validation_status_counts(validated: DataFrame) -> DataFrame:
@@ -91,8 +98,8 @@ def tax_id_normalize(registry: DataFrame) -> DataFrame:
 def tax_id_check(registry: DataFrame) -> DataFrame:
     """Each distinct tax id text, its digits and whether it is a valid CNPJ."""
     return (registry.select("cnpj").filter(F.col("cnpj").isNotNull()).distinct()
-            .select("cnpj", tax_id_digits(F.col("cnpj")).alias("digits"),
-                    tax_id_valid(F.col("cnpj")).alias("valid")))
+            .select("cnpj", tax_id_digits(F.col("cnpj")).alias("digits"))
+            .select("cnpj", "digits", digits_valid(F.col("digits")).alias("valid")))
 
 
 def duplicate_registry_ids(registry: DataFrame) -> DataFrame:
