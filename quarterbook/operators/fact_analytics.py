@@ -387,9 +387,10 @@ def dashboard_stats(expenses: DataFrame, summary: DataFrame, k: int = 5) -> Data
 
 
 DASHBOARD_STATS_SQL = """
-WITH t AS (SELECT legal_name, total FROM wh_summary
+WITH t AS (SELECT legal_name, total, state, summary_id FROM wh_summary
            ORDER BY total DESC NULLS FIRST, legal_name, state, summary_id LIMIT 5)
 SELECT CAST(sum(amount) AS DECIMAL(25,2)) AS total_expenses, CAST(avg(amount) AS DOUBLE) AS mean_expense,
-       (SELECT list({'legal_name': legal_name, 'total': total} ORDER BY total DESC, legal_name) FROM t) AS top5
+       (SELECT list({'legal_name': legal_name, 'total': total}
+                    ORDER BY total DESC NULLS FIRST, legal_name, state, summary_id) FROM t) AS top5
 FROM wh_expenses
 """

@@ -114,3 +114,20 @@ def operator_expense_history_sql(tax_id: str) -> str:
 def operator_by_tax_id_sql(tax_id: str) -> str:
     t = tax_id.replace("'", "''")
     return f"SELECT registry_id, tax_id, legal_name, category, state FROM wh_operators WHERE tax_id = '{t}'"
+
+
+def featured_operator_sql(registry_id: int) -> str:
+    """Lookup by the tax id that one operator id carries in the dimension."""
+    return f"""
+    SELECT registry_id, tax_id, legal_name, category, state FROM wh_operators
+    WHERE tax_id = (SELECT min(tax_id) FROM wh_operators WHERE registry_id = {int(registry_id)})
+    """
+
+
+def featured_history_sql(registry_id: int) -> str:
+    """History of the operator resolved from one operator id's tax id."""
+    return f"""
+    SELECT e.year, e.period, e.account, e.description, e.amount FROM wh_expenses e
+    WHERE e.registry_id = (SELECT min(registry_id) FROM wh_operators
+                           WHERE tax_id = (SELECT min(tax_id) FROM wh_operators WHERE registry_id = {int(registry_id)}))
+    """

@@ -17,6 +17,8 @@ from ..sources.tables import read_table
 DEFAULT_SEARCH = "saúde"
 DEFAULT_PAGE = 1
 DEFAULT_PAGE_SIZE = 10
+# Default subject of the single-operator reports: the largest filer of statement lines.
+FEATURED_REGISTRY_ID = 305823
 
 
 def _expenses(spark, base_dir):
@@ -117,24 +119,23 @@ def operator_count(spark: SparkSession, base_dir: str, search: str | None = DEFA
     return lookup.operator_count(_operators(spark, base_dir), search, limit)
 
 
-def largest_operator_tax_id(spark: SparkSession, base_dir: str) -> str | None:
-    """Tax id of the operator with the most expense lines (lowest id on ties): one scalar."""
-    counts = _expenses(spark, base_dir).groupBy("registry_id").agg(F.count("*").alias("n"))
-    top = counts.orderBy(F.col("n").desc(), F.col("registry_id").asc()).limit(1)
-    row = top.join(_operators(spark, base_dir), "registry_id").select("tax_id").first()
+def tax_id_of(spark: SparkSession, base_dir: str, registry_id: int) -> str | None:
+    """Tax id the dimension stores for one operator id (lowest row if repeated): one scalar."""
+    row = (_operators(spark, base_dir).filter(F.col("registry_id") == F.lit(registry_id))
+           .orderBy("tax_id").select("tax_id").first())
     return row[0] if row else None
 
 
 def operator_by_tax_id(spark: SparkSession, base_dir: str, tax_id: str | None = None) -> DataFrame:
-    """Operator lookup by exact tax id; without one, the largest operator is looked up."""
+    """Operator lookup by exact tax id; by default the featured operator's own tax id."""
     if tax_id is None:
-        tax_id = largest_operator_tax_id(spark, base_dir)
+        tax_id = tax_id_of(spark, base_dir, FEATURED_REGISTRY_ID)
     return lookup.operator_by_tax_id(_operators(spark, base_dir), tax_id or "")
 
 
 def operator_expense_history(spark: SparkSession, base_dir: str, tax_id: str | None = None) -> DataFrame:
-    """Expense history by exact tax id; without one, the largest operator's history."""
+    """Expense history by exact tax id; by default the featured operator's history."""
     if tax_id is None:
-        tax_id = largest_operator_tax_id(spark, base_dir)
+        tax_id = tax_id_of(spark, base_dir, FEATURED_REGISTRY_ID)
     return lookup.operator_expense_history(_operators(spark, base_dir), _expenses(spark, base_dir),
                                            tax_id or "")

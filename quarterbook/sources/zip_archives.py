@@ -8,6 +8,8 @@ of this package on their path. Rows are yielded in bounded batches.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -170,3 +172,55 @@ def delimited_rows(scan: DataFrame) -> DataFrame:
     lines = scan.filter(F.col("kind") == "line").select("blob_id", "member_name", "line_no", "fields")
     return lines.join(headers, ["blob_id", "member_name"], "inner").select(
         "blob_id", "member_name", "line_no", "header", "fields")
+
+
+def read_archive_folder(spark, folder: str, pattern: str = "*.zip") -> DataFrame:
+    """Archives under a folder tree as (blob_id, path, content, modified_at) rows.
+
+    The file source lists the tree on the cluster; `path` is relative to the folder so the
+    year and quarter directories read as in the archive listing. The id is a 64-bit hash of
+    the path. Selecting only path columns first (for example to skip held archives with an
+    anti-join) keeps the content from being read at all.
+    """
+    root = folder.rstrip("/")
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", pattern).load(root))
+    relative = F.regexp_replace(F.col("path"), r"^.*?" + re.escape(root.split(":", 1)[-1].lstrip("/")) + "/", "")
+    return files.select(F.xxhash64(F.col("path")).alias("blob_id"), relative.alias("path"),
+                        "content", F.col("modificationTime").alias("modified_at"))
+
+
+def _loose_file_functions():
+    """Executor-side wrapper: a loose ledger file is scanned as a one-member archive."""
+    import io
+    import zipfile
+
+    import pandas as pd
+
+    def as_archive(batches):
+        for batch in batches:
+            contents = []
+            for name, content in zip(batch["member_name"], batch["content"]):
+                buf = io.BytesIO()
+                with zipfile.ZipFile(buf, "w", zipfile.ZIP_STORED) as z:
+                    z.writestr(name, bytes(content))
+                contents.append(buf.getvalue())
+            yield pd.DataFrame({"blob_id": batch["blob_id"], "path": batch["path"], "content": contents})
+
+    return as_archive
+
+
+def read_loose_ledger_files(spark, folder: str) -> DataFrame:
+    """Loose .csv/.txt ledger files under a folder, shaped like archives of one member each.
+
+    The scan and all ledger rules then treat them exactly like archive members.
+    """
+    root = folder.rstrip("/")
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+             .filter(F.lower(F.col("path")).rlike(r"\.(csv|txt)$")))
+    relative = F.regexp_replace(F.col("path"), r"^.*?" + re.escape(root.split(":", 1)[-1].lstrip("/")) + "/", "")
+    named = files.select(F.xxhash64(F.col("path")).alias("blob_id"), relative.alias("path"),
+                         F.element_at(F.split(F.col("path"), "/"), -1).alias("member_name"), "content")
+    schema = T.StructType([T.StructField("blob_id", T.LongType()), T.StructField("path", T.StringType()),
+                           T.StructField("content", T.BinaryType())])
+    return named.mapInPandas(_loose_file_functions(), schema)

@@ -165,3 +165,24 @@ def test_ingest_matches_brute_force(spark, data_root, folder):
     got = sorted((tuple(r) for r in aj.ingest_archive_blobs(spark, base).collect()), key=lambda t: (t[0], t[1], t[2]))
     assert got == expected
     assert len(got) > 0
+
+
+def test_archive_and_loose_files_from_a_folder(spark, scratch):
+    import os
+    text = HEADER + "\n2024-03-31;9;41;Eventos;1,50\n2024-03-31;9;4;Eventos;9,00\n"
+    os.makedirs(f"{scratch}/arch/2024/Q1")
+    with open(f"{scratch}/arch/2024/Q1/1T2024.zip", "wb") as fh:
+        fh.write(make_zip({"a.csv": text}))
+    with open(f"{scratch}/arch/2024/Q1/broken.zip", "wb") as fh:
+        fh.write(b"PK\x03\x04 made up for the test: not a real archive")
+    os.makedirs(f"{scratch}/loose/2024/Q2")
+    with open(f"{scratch}/loose/2024/Q2/b.TXT", "w", encoding="latin-1") as fh:
+        fh.write(text.replace("Eventos", "Provisão"))
+    arch = zip_archives.read_archive_folder(spark, f"{scratch}/arch")
+    scan = zip_archives.scan_archives(arch)
+    staged = [(r.member_name, r.account, r.amount, r.period) for r in archive_ingest.stage_archives(scan).collect()]
+    assert staged == [("a.csv", "41", Decimal("1.5000"), "2024-03-31")]
+    report = sorted((r.status, r.staged_rows) for r in archive_ingest.ingest_report(scan, archive_ingest.stage_archives(scan)).collect())
+    assert report == [("loaded", 1), ("unreadable_archive", 0)]
+    loose = archive_ingest.stage_archives(zip_archives.scan_archives(zip_archives.read_loose_ledger_files(spark, f"{scratch}/loose")))
+    assert [(r.member_name, r.description, r.period) for r in loose.collect()] == [("b.TXT", "Provisão", "2024-03-31")]

@@ -28,6 +28,7 @@ CASES = {
     "operator_quarter_totals": (wj.operator_quarter_totals, fa.OPERATOR_QUARTER_TOTALS_SQL),
     "next_quarter_forecast": (wj.next_quarter_forecast, fa.NEXT_QUARTER_FORECAST_SQL),
     "global_stats": (wj.global_stats, fa.GLOBAL_STATS_SQL),
+    "dashboard_stats": (wj.dashboard_stats, fa.DASHBOARD_STATS_SQL),
     "top_operators": (wj.top_operators, fa.TOP_OPERATORS_SQL),
     "member_header_map": (lj.member_header_map, ledger.MEMBER_HEADER_MAP_SQL),
     "leaf_accounts": (lj.leaf_accounts, ledger.LEAF_ACCOUNTS_SQL),
@@ -76,7 +77,7 @@ def test_search_page_and_count(spark, data_root, folder):
 
 def test_history_and_lookup_by_tax_id(spark, data_root):
     base = f"{data_root}/sf0.01"
-    tax_id = wj.largest_operator_tax_id(spark, base)
+    tax_id = wj.tax_id_of(spark, base, wj.FEATURED_REGISTRY_ID)
     rows = spark_vs_sql(wj.operator_expense_history(spark, base, tax_id), base,
                         lookup.operator_expense_history_sql(tax_id))
     assert rows

@@ -44,7 +44,7 @@ def test_staging_plan_is_jvm_only(spark, data_root):
 
 def test_history_filter_is_pushed_to_the_scan(spark, data_root):
     base = f"{data_root}/sf0.01"
-    df = wj.operator_expense_history(spark, base, wj.largest_operator_tax_id(spark, base))
+    df = wj.operator_expense_history(spark, base, wj.tax_id_of(spark, base, wj.FEATURED_REGISTRY_ID))
     assert "PushedFilters: [IsNotNull(registry_id), EqualTo(registry_id," in plan_text(df)
 
 
