@@ -183,6 +183,24 @@ def line_table(lines: DataFrame) -> DataFrame:
                         F.col("vl_saldo_final").alias("vl"))
 
 
+# Largest number of member ids passed to the line scan as a pushed-down IN filter.
+MAX_PUSHED_IDS = 10000
+
+
+def lines_of_members(lines: DataFrame, members: DataFrame) -> DataFrame:
+    """The lines of the given members (a micro-batch, or the files of new archives).
+
+    Such sets are usually small, so their ids (at most MAX_PUSHED_IDS, checked) go into the line
+    scan as an IN filter that Parquet row-group statistics can skip on, instead of reading the
+    whole line table for every batch. A larger set falls back to a semi-join.
+    """
+    ids = members.select("member_id").filter(F.col("member_id").isNotNull()).distinct()
+    few = ids.limit(MAX_PUSHED_IDS + 1).collect()
+    if len(few) <= MAX_PUSHED_IDS:
+        return lines.filter(F.col("member_id").isin([r[0] for r in few]))
+    return lines.join(ids, "member_id", "left_semi")
+
+
 def process_ledger_files(members: DataFrame, lines: DataFrame) -> DataFrame:
     """Staged expense lines of every usable ledger file (member_id and line_no kept)."""
     return stage_lines(line_table(lines), ledger_files(members), ["member_id"])

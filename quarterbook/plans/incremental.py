@@ -43,7 +43,8 @@ def refresh_new_archives(spark: SparkSession, base_dir: str, state_dir: str) ->
     todo = spark.read.parquet(todo_path)
 
     members = read_table(spark, base_dir, "ledger_members").join(todo, "archive_path", "left_semi")
-    staged = ledger.process_ledger_files(members, read_table(spark, base_dir, "ledger_lines"))
+    lines = ledger.lines_of_members(read_table(spark, base_dir, "ledger_lines"), members)
+    staged = ledger.process_ledger_files(members, lines)
     staged = staged.join(members.select("member_id", "archive_path"), "member_id", "inner")
     (staged.select(*STAGED_COLUMNS, "archive_path").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("archive_path").parquet(staged_path))

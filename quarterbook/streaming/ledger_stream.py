@@ -33,8 +33,7 @@ def start_ledger_ingest(spark: SparkSession, members_folder: str, lines: DataFra
     arrivals = landing_stream(spark, members_folder, members_name, members_schema, max_files_per_trigger)
 
     def stage_batch(batch: DataFrame, batch_id: int) -> None:
-        batch_lines = lines.join(batch.select("member_id").distinct(), "member_id", "left_semi")
-        write_batch(ledger.process_ledger_files(batch, batch_lines), out_dir, batch_id)
+        write_batch(ledger.process_ledger_files(batch, ledger.lines_of_members(lines, batch)), out_dir, batch_id)
 
     writer = (arrivals.writeStream.foreachBatch(stage_batch)
               .option("checkpointLocation", checkpoint_dir))
