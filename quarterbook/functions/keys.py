@@ -28,13 +28,21 @@ def operator_id(text: Column) -> Column:
                   .try_cast("bigint"))
 
 
-def integer_text(text: Column) -> Column:
-    """Tax id rewritten as integer digits: leading zeros and '.0' go; other text gives null."""
+def integer_text(text: Column, pad: int | None = None) -> Column:
+    """Tax id rewritten as integer digits: leading zeros and '.0' go; other text gives null.
+
+    With `pad` (14 for a CNPJ) non-negative ids are left-padded with zeros to that width
+    instead; longer ids are kept whole rather than cut.
+    """
     integral, sign, digits = _integral_parts(text)
     stripped = F.regexp_replace(digits, "^0+", "")
-    return (F.when(~integral, F.lit(None).cast("string"))
-            .when(stripped == "", F.lit("0"))
-            .otherwise(F.concat(F.when(sign == "-", F.lit("-")).otherwise(F.lit("")), stripped)))
+    plain = (F.when(~integral, F.lit(None).cast("string"))
+             .when(stripped == "", F.lit("0"))
+             .otherwise(F.concat(F.when(sign == "-", F.lit("-")).otherwise(F.lit("")), stripped)))
+    if pad is None:
+        return plain
+    widened = F.when(F.length(plain) < pad, F.lpad(plain, pad, "0")).otherwise(plain)
+    return F.when(plain.startswith("-"), plain).otherwise(widened)
 
 
 def tax_id_digits(text: Column) -> Column:

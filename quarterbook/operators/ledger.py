@@ -206,15 +206,19 @@ def process_ledger_files(members: DataFrame, lines: DataFrame) -> DataFrame:
     return stage_lines(line_table(lines), ledger_files(members), ["member_id"])
 
 
-def consolidate_statements(staged: DataFrame) -> DataFrame:
+def consolidate_statements(staged: DataFrame, keep_zero: bool = False,
+                           snap_to_quarter: bool = False) -> DataFrame:
     """Distinct non-zero staged lines with the period parsed to a date and its year.
 
-    Zero amounts go first (null and negative stay), then exact duplicates over the five
-    staged columns, ignoring which file a line came from.
+    Zero amounts go first (null and negative stay; `keep_zero` keeps them), then exact
+    duplicates over the five staged columns, ignoring which file a line came from. Dates stay as
+    written unless `snap_to_quarter` moves them to the first day of their quarter.
     """
-    distinct = (staged.filter(~F.col("amount").eqNullSafe(F.lit(0).cast(AMOUNT_TYPE)))
-                .select(*STAGED_COLUMNS).distinct())
+    kept = staged if keep_zero else staged.filter(~F.col("amount").eqNullSafe(F.lit(0).cast(AMOUNT_TYPE)))
+    distinct = kept.select(*STAGED_COLUMNS).distinct()
     period = parse_period(F.col("period"))
+    if snap_to_quarter:
+        period = F.trunc(period, "quarter")
     return distinct.select("registry_id",
                            F.lit(None).cast("string").alias("tax_id"),
                            F.lit(None).cast("string").alias("legal_name"),

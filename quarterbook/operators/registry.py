@@ -40,16 +40,27 @@ def keyed_registry(registry: DataFrame) -> DataFrame:
                            "cnpj", "razao_social", "modalidade", "uf")
 
 
-def enrich_with_registry(consolidated: DataFrame, registry: DataFrame) -> DataFrame:
+def first_registry_rows(reg: DataFrame) -> DataFrame:
+    """One registry row per id: the smallest (cnpj, razao_social, modalidade, uf), nulls last."""
+    cols = ["cnpj", "razao_social", "modalidade", "uf"]
+    fields = [x for c in cols for x in (F.col(c).isNull().alias(f"_{c}_null"), F.col(c).alias(c))]
+    best = reg.groupBy("registry_id").agg(F.min(F.struct(*fields)).alias("_m"))
+    return best.select("registry_id", *[F.col(f"_m.{c}").alias(c) for c in cols])
+
+
+def enrich_with_registry(consolidated: DataFrame, registry: DataFrame, first_match: bool = False) -> DataFrame:
     """Left-join lines to the registry on the numeric id; duplicate ids multiply lines.
 
-    A null id matches nothing. The registry side is small per operator and is broadcast by
-    the planner when its measured size allows; otherwise both sides shuffle on the id and
-    adaptive execution splits the partition of an oversized operator.
+    A null id matches nothing. With `first_match` each id keeps one registry row, so lines are
+    never multiplied. The registry side is small per operator and is broadcast by the planner
+    when its measured size allows; otherwise both sides shuffle on the id and adaptive execution
+    splits the partition of an oversized operator.
     """
     if registry.isEmpty():
         raise EmptyRegistryError("the operator registry has no rows")
     reg = keyed_registry(registry).filter(F.col("registry_id").isNotNull())
+    if first_match:
+        reg = first_registry_rows(reg)
     joined = consolidated.drop("tax_id", "legal_name").join(reg, "registry_id", "left")
     return joined.select(
         "registry_id",

@@ -21,12 +21,19 @@ OPERATOR_COLUMNS = ["registry_id", "tax_id", "legal_name", "category", "state"]
 EXPENSE_COLUMNS = ["registry_id", "period", "year", "account", "description", "amount"]
 
 
-def expense_summary(enriched: DataFrame) -> DataFrame:
-    """Total, per-line mean and sample deviation per (legal_name, state), rounded to cents.
+def expense_summary(enriched: DataFrame, grain: str = "line") -> DataFrame:
+    """Total, mean and sample deviation per (legal_name, state), rounded to cents.
 
-    An all-null group totals 0; a one-line group has no deviation.
+    With grain 'line' the mean and deviation are over expense lines; with grain 'period' they
+    are over the group's per-period totals (the average quarter). An all-null group totals 0;
+    a one-value group has no deviation.
     """
     keyed = enriched.filter(F.col("legal_name").isNotNull() & F.col("state").isNotNull())
+    if grain == "period":
+        keyed = (keyed.groupBy("legal_name", "state", "period")
+                 .agg(F.sum("amount").alias("amount")))
+    elif grain != "line":
+        raise ValueError("grain must be 'line' or 'period'")
     return keyed.groupBy("legal_name", "state").agg(
         F.round(F.coalesce(F.sum("amount"), F.lit(0)), 2).cast(STORED_AMOUNT_TYPE).alias("total"),
         F.round(F.avg("amount"), 2).cast(STORED_AMOUNT_TYPE).alias("mean"),

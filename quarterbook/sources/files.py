@@ -50,10 +50,13 @@ def write_csv(df: DataFrame, path: str, compression: str | None = None) -> None:
 
 
 def read_stage_csv(spark: SparkSession, paths: list[str] | str, schema, exclude_name: str | None = None) -> DataFrame:
-    """Read stage CSV files with a fixed schema, optionally leaving out files whose name contains a word."""
+    """Read stage CSV files with a fixed schema, optionally leaving out files whose path contains a word.
+
+    The path test covers both a file's own name and the folder Spark wrote its parts into.
+    """
     df = spark.read.schema(schema).option("header", True).option("escape", '"').csv(paths)
     if exclude_name:
-        df = df.filter(~F.col("_metadata.file_name").contains(exclude_name))
+        df = df.filter(~F.col("_metadata.file_path").contains(exclude_name))
     return df
 
 

@@ -254,3 +254,36 @@ def test_lookup_by_tax_id_rejects_duplicates(spark):
     assert lookup.operator_by_tax_id(ops, "06").count() == 0
     with pytest.raises(ValueError):
         lookup.operator_by_tax_id(ops, "5")
+
+
+def test_consolidate_options(spark):
+    schema = "member_id bigint, line_no int, registry_id bigint, account string, description string, amount decimal(18,4), period string"
+    staged = spark.createDataFrame([(1, 1, 7, "41", "d", Decimal("0"), "2024-03-31"),
+                                    (1, 2, 7, "42", "d", Decimal("2"), "2024-02-10")], schema)
+    got = sorted((r.account, r.period) for r in ledger.consolidate_statements(staged, keep_zero=True, snap_to_quarter=True).collect())
+    assert got == [("41", dt.date(2024, 1, 1)), ("42", dt.date(2024, 1, 1))]
+
+
+def test_tax_id_padding(spark):
+    got = col_values(spark, ["4439627000102", "04439627000102.0", "123456789012345", "x"],
+                     lambda c: integer_text(c, pad=14))
+    assert got == ["04439627000102", "04439627000102", "123456789012345", None]
+
+
+def test_enrich_first_match_keeps_one_row(spark):
+    schema = ("registry_id bigint, tax_id string, legal_name string, period date, year int, amount decimal(18,4), "
+              "description string, account string")
+    lines = spark.createDataFrame([(7, None, None, dt.date(2024, 1, 1), 2024, Decimal("1"), "d", "4")], schema)
+    reg = spark.createDataFrame([("7", "2", "B", None, None, None, None, None),
+                                 ("7", "1", "A", None, None, None, None, None),
+                                 ("7", None, "0", None, None, None, None, None)], REG_SCHEMA)
+    got = [(r.tax_id, r.legal_name) for r in registry.enrich_with_registry(lines, reg, first_match=True).collect()]
+    assert got == [("1", "A")]
+
+
+def test_summary_per_period_grain(spark):
+    rows = [(1, "t", "A", "c", "SP", dt.date(2024, 1, 1), 2024, Decimal(10), "x", "4", "ENCONTRADO"),
+            (1, "t", "A", "c", "SP", dt.date(2024, 1, 1), 2024, Decimal(20), "x", "4", "ENCONTRADO"),
+            (1, "t", "A", "c", "SP", dt.date(2024, 4, 1), 2024, Decimal(60), "x", "4", "ENCONTRADO")]
+    r = warehouse_load.expense_summary(spark.createDataFrame(rows, ENRICHED_SCHEMA), grain="period").first()
+    assert (r.total, r.mean, r.stddev) == (Decimal("90.00"), Decimal("45.00"), Decimal("21.21"))
