@@ -12,7 +12,7 @@ as an independent statement of the result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import quarter_index, quarter_start
@@ -394,3 +394,83 @@ SELECT CAST(sum(amount) AS DECIMAL(25,2)) AS total_expenses, CAST(avg(amount) AS
                     ORDER BY total DESC NULLS FIRST, legal_name, state, summary_id) FROM t) AS top5
 FROM wh_expenses
 """
+
+
+def quarter_over_quarter_change(expenses: DataFrame) -> DataFrame:
+    """Per operator and calendar quarter: total, the previous filed quarter's total, % change.
+
+    The window runs over per-quarter totals partitioned by operator, so each partition holds one
+    row per quarter of one operator, however many lines it filed. The change is null without a
+    previous quarter or when that total is zero or null; rounded half away from zero.
+    """
+    per_quarter = operator_quarter_totals(expenses).select("registry_id", "quarter_start", "total")
+    previous = F.lag("total").over(Window.partitionBy("registry_id").orderBy("quarter_start"))
+    with_prev = per_quarter.withColumn("previous_total", previous)
+    change = F.try_divide((F.col("total") - F.col("previous_total")) * F.lit(100), F.col("previous_total"))
+    return with_prev.select("registry_id", "quarter_start", "total", "previous_total",
+                            F.when(F.col("previous_total") != 0, F.round(change, 2)).cast("double")
+                            .alias("change_pct"))
+
+
+QUARTER_OVER_QUARTER_CHANGE_SQL = """
+WITH q AS (SELECT registry_id, CAST(date_trunc('quarter', period) AS DATE) AS quarter_start,
+                  CAST(sum(amount) AS DECIMAL(25,2)) AS total
+           FROM wh_expenses WHERE period IS NOT NULL GROUP BY 1, 2),
+p AS (SELECT *, lag(total) OVER (PARTITION BY registry_id ORDER BY quarter_start) AS previous_total FROM q)
+SELECT registry_id, quarter_start, total, previous_total,
+       CASE WHEN previous_total <> 0
+            THEN CAST(round((total - previous_total) * 100 / previous_total, 2) AS DOUBLE) END AS change_pct
+FROM p
+"""
+
+
+def category_share_by_state(expenses: DataFrame, operators: DataFrame) -> DataFrame:
+    """Each operator category's share of its state's total expense, in percent (2 places)."""
+    per_cat = (_joined_operator_totals(expenses, operators, "state", "category")
+               .groupBy("state", "category").agg(F.sum("_total").cast(TOTAL_TYPE).alias("total")))
+    state_sum = per_cat.groupBy("state").agg(F.sum("total").alias("_state_total"))
+    j = per_cat.join(state_sum, per_cat["state"].eqNullSafe(state_sum["state"]), "left").drop(state_sum["state"])
+    share = F.try_divide(F.col("total") * F.lit(100), F.col("_state_total"))
+    return j.select("state", "category", "total",
+                    F.when(F.col("_state_total") != 0, F.round(share, 2)).cast("double").alias("share_pct"))
+
+
+CATEGORY_SHARE_BY_STATE_SQL = """
+WITH c AS (SELECT o.state, o.category, CAST(sum(e.amount) AS DECIMAL(25,2)) AS total
+           FROM wh_expenses e JOIN wh_operators o USING (registry_id) GROUP BY 1, 2),
+s AS (SELECT state, sum(total) AS st FROM c GROUP BY state)
+SELECT c.state, c.category, c.total,
+       CASE WHEN s.st <> 0 THEN CAST(round(c.total * 100 / s.st, 2) AS DOUBLE) END AS share_pct
+FROM c LEFT JOIN s ON c.state IS NOT DISTINCT FROM s.state
+"""
+
+
+def expense_concentration(expenses: DataFrame) -> DataFrame:
+    """Per period: operators, total, Herfindahl-Hirschman index and the largest operator's share.
+
+    Shares are operator totals over the period total (operators with a null total are left
+    out); HHI is the sum of squared shares times 10,000. Both are null for a zero period total.
+    Only per-operator totals are aggregated per period, so no period gathers its lines.
+    """
+    totals = (operator_period_totals(expenses)
+              .filter(F.col("period").isNotNull() & F.col("total").isNotNull()))
+    per_period = totals.groupBy("period").agg(
+        F.count("*").alias("operators"),
+        F.sum("total").cast(TOTAL_TYPE).alias("total"),
+        F.sum(F.pow(F.col("total").cast("double"), 2)).alias("_sq"),
+        F.max("total").alias("_top"))
+    denom = F.col("total").cast("double")
+    return per_period.select(
+        "period", "operators", "total",
+        F.when(denom != 0, F.col("_sq") / (denom * denom) * 10000).alias("hhi"),
+        F.when(denom != 0, F.round(F.col("_top") * 100 / F.col("total"), 2)).cast("double").alias("top_share_pct"))
+
+
+EXPENSE_CONCENTRATION_SQL = """
+WITH t AS (SELECT registry_id, period, sum(amount) AS total FROM wh_expenses
+           WHERE period IS NOT NULL GROUP BY 1, 2 HAVING sum(amount) IS NOT NULL)
+SELECT period, count(*) AS operators, CAST(sum(total) AS DECIMAL(25,2)) AS total,
+       CASE WHEN sum(total) <> 0 THEN sum(CAST(total AS DOUBLE) ^ 2) / (CAST(sum(total) AS DOUBLE) ^ 2) * 10000 END AS hhi,
+       CASE WHEN sum(total) <> 0 THEN CAST(round(max(total) * 100 / sum(total), 2) AS DOUBLE) END AS top_share_pct
+FROM t GROUP BY period
+"""

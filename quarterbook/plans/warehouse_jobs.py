@@ -109,6 +109,18 @@ def dashboard_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     return fa.dashboard_stats(_expenses(spark, base_dir), _summary(spark, base_dir))
 
 
+def quarter_over_quarter_change(spark: SparkSession, base_dir: str) -> DataFrame:
+    return fa.quarter_over_quarter_change(_expenses(spark, base_dir))
+
+
+def category_share_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    return fa.category_share_by_state(_expenses(spark, base_dir), _operators(spark, base_dir))
+
+
+def expense_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
+    return fa.expense_concentration(_expenses(spark, base_dir))
+
+
 def operator_search_page(spark: SparkSession, base_dir: str, search: str | None = DEFAULT_SEARCH,
                          page: int = DEFAULT_PAGE, limit: int = DEFAULT_PAGE_SIZE) -> DataFrame:
     return lookup.operator_search_page(_operators(spark, base_dir), search, page, limit)

@@ -29,6 +29,9 @@ CASES = {
     "next_quarter_forecast": (wj.next_quarter_forecast, fa.NEXT_QUARTER_FORECAST_SQL),
     "global_stats": (wj.global_stats, fa.GLOBAL_STATS_SQL),
     "dashboard_stats": (wj.dashboard_stats, fa.DASHBOARD_STATS_SQL),
+    "quarter_over_quarter_change": (wj.quarter_over_quarter_change, fa.QUARTER_OVER_QUARTER_CHANGE_SQL),
+    "category_share_by_state": (wj.category_share_by_state, fa.CATEGORY_SHARE_BY_STATE_SQL),
+    "expense_concentration": (wj.expense_concentration, fa.EXPENSE_CONCENTRATION_SQL),
     "top_operators": (wj.top_operators, fa.TOP_OPERATORS_SQL),
     "member_header_map": (lj.member_header_map, ledger.MEMBER_HEADER_MAP_SQL),
     "leaf_accounts": (lj.leaf_accounts, ledger.LEAF_ACCOUNTS_SQL),
