@@ -98,8 +98,11 @@ def operator_expense_history(operators: DataFrame, expenses: DataFrame, tax_id:
         lines = lines.limit(0)
     else:
         lines = lines.filter(F.col("registry_id") == F.lit(registry_id))
+    # Year and period have few distinct values; the extra keys only order ties (free to come in
+    # any order) and let the range-partitioned sort split a very large operator's lines.
     return (lines.select(*HISTORY_COLUMNS)
-            .orderBy(F.col("year").desc_nulls_first(), F.col("period").desc_nulls_first()))
+            .orderBy(F.col("year").desc_nulls_first(), F.col("period").desc_nulls_first(),
+                     "account", "description", "amount"))
 
 
 def operator_expense_history_sql(tax_id: str) -> str:
