@@ -61,16 +61,23 @@ def _task_functions():
             return data.decode("latin-1")
         return text[1:] if text.startswith("\ufeff") else text
 
-    def members(content):
-        """(name, bytes or None) per file member; raises if the archive cannot be opened."""
-        with zipfile.ZipFile(io.BytesIO(content)) as z:
-            infos = [i for i in z.infolist() if not i.is_dir()]
-            for info in infos:
-                try:
-                    data = z.read(info)
-                except Exception:
-                    data = None
-                yield info.filename, data
+    def open_archive(content):
+        """The opened archive, or None when the bytes are not a readable ZIP."""
+        try:
+            return zipfile.ZipFile(io.BytesIO(content))
+        except Exception:
+            return None
+
+    def members(archive):
+        """(name, bytes or None) per file member, read one at a time."""
+        for info in archive.infolist():
+            if info.is_dir():
+                continue
+            try:
+                data = archive.read(info)
+            except Exception:
+                data = None
+            yield info.filename, data
 
     def split(text):
         """(header, [(line_no, fields)]) or None when the text holds no table."""
@@ -103,11 +110,10 @@ def _task_functions():
         out = []
         for batch in batches:
             for blob_id, content in zip(batch["blob_id"], batch["content"]):
-                try:
-                    found = list(members(bytes(content)))
-                except Exception:
+                archive = open_archive(bytes(content))
+                if archive is None:
                     continue
-                for name, data in found:
+                for name, data in members(archive):
                     if is_table_member(name) and data is not None:
                         out.append((int(blob_id), name, decode(data)))
                         if len(out) >= 64:
@@ -123,13 +129,12 @@ def _task_functions():
         for batch in batches:
             for blob_id, path, content in zip(batch["blob_id"], batch["path"], batch["content"]):
                 blob_id = int(blob_id)
-                try:
-                    found = list(members(bytes(content)))
-                except Exception:
+                archive = open_archive(bytes(content))
+                if archive is None:
                     out.append((blob_id, path, None, "archive", UNREADABLE_ARCHIVE, None, None, None))
                     continue
                 out.append((blob_id, path, None, "archive", PARSED, None, None, None))
-                for name, data in found:
+                for name, data in members(archive):
                     if not is_table_member(name):
                         out.append((blob_id, path, name, "member", SKIPPED_MEMBER, None, None, None))
                         continue
