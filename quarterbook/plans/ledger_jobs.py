@@ -136,7 +136,12 @@ def load_dimension(enriched: DataFrame, out_dir: str) -> DataFrame:
 
 
 def load_facts(enriched: DataFrame, dimension: DataFrame, out_dir: str) -> DataFrame:
-    facts = warehouse_load.expense_facts(enriched, dimension)
+    """Check and store the facts partitioned by year, each file sorted by operator id.
+
+    The sort is local to each task (no shuffle) and lets lookups by registry_id skip Parquet row
+    groups through their min/max statistics.
+    """
+    facts = warehouse_load.expense_facts(enriched, dimension).sortWithinPartitions("year", "registry_id")
     stored = replace_table(facts, f"{out_dir}/warehouse/expenses", f"{out_dir}/staging/expenses",
                            warehouse_load.check_expense_facts, partition_by=["year"],
                            check_only=("_had_amount",))
