@@ -37,11 +37,6 @@ def ledger_amount(value: Column, file_is_plain: Column) -> Column:
     return F.when(file_is_plain, value.cast(AMOUNT_TYPE)).otherwise(brazilian_to_decimal(value))
 
 
-def round_half_up(value: Column, scale: int = 2) -> Column:
-    """Round half away from zero (Spark's `round` on decimals), not banker's rounding."""
-    return F.round(value, scale)
-
-
 def to_stored_amount(value: Column) -> Column:
     """Round to cents and cast to the stored type; overflow gives null (checked by callers)."""
     return F.round(value, 2).try_cast(STORED_AMOUNT_TYPE)

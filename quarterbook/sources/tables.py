@@ -14,15 +14,6 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a table as a stream of its files: every new file matching the name is a new batch."""
-    schema = read_table(spark, base_dir, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(base_dir)
-
-
 def register_views(spark: SparkSession, base_dir: str, names: list[str]) -> None:
     """Expose tables as temporary views for SQL users."""
     for name in names:

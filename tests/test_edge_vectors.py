@@ -1,4 +1,7 @@
-"""Hand-written vectors for the ledger, registry and warehouse rules."""
+"""Hand-written vectors for the ledger, registry and warehouse rules.
+
+All operator names, numbers and tax ids below are made up for the tests.
+"""
 
 import datetime as dt
 from decimal import Decimal

@@ -1,4 +1,7 @@
-"""File sources and sinks: registry CSV, stage CSV round trips, compressed export, checked replace."""
+"""File sources and sinks: registry CSV, stage CSV round trips, compressed export, checked replace.
+
+The registry rows below are made up for the tests.
+"""
 
 import gzip
 import glob
@@ -72,3 +75,9 @@ def test_failed_check_leaves_target_untouched(spark, scratch):
     assert sorted(r.k for r in spark.read.parquet(f"{scratch}/target").collect()) == [0, 1, 2]
     replace_table(good.limit(2), f"{scratch}/target", f"{scratch}/staging2", check)
     assert spark.read.parquet(f"{scratch}/target").count() == 2
+
+
+def test_register_views_for_sql(spark, data_root):
+    from quarterbook.sources.tables import register_views
+    register_views(spark, f"{data_root}/sf0.001", ["wh_expenses"])
+    assert spark.sql("SELECT count(*) AS n FROM wh_expenses").first()["n"] > 0
