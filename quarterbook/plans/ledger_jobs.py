@@ -1,7 +1,9 @@
 """Jobs of the ledger flow over a folder of source tables: stage, consolidate, enrich, load.
 
-Steps whose output is a table write it under the session's shared work folder and return it
-read back, so later steps start from stored data rather than recomputing the lineage.
+A job whose output is a table writes that table under the session's shared work folder and
+returns it read back. Upstream stages run inside the same plan (their shuffle files already
+allow stage-level recovery) rather than being stored again; only the enriched lines, the
+common input of validation, summary, dimension and facts, are stored for reuse.
 """
 
 from __future__ import annotations
@@ -70,21 +72,32 @@ def duplicate_registry_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     return registry.duplicate_registry_ids(_registry(spark, base_dir))
 
 
+def staged_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lazy staged lines of every usable ledger file (member and line kept until deduplication)."""
+    return ledger.process_ledger_files(_members(spark, base_dir), _lines(spark, base_dir))
+
+
+def consolidated_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ledger.consolidate_statements(staged_plan(spark, base_dir))
+
+
+def enriched_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    return registry.enrich_with_registry(consolidated_plan(spark, base_dir), _registry(spark, base_dir))
+
+
 def staged_lines(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
-    """Stage every usable ledger file and write the staged table (member and line kept)."""
-    staged = ledger.process_ledger_files(_members(spark, base_dir), _lines(spark, base_dir))
-    return write_parquet(staged, f"{out_dir}/staged")
+    """Stage every usable ledger file and write the staged table."""
+    return write_parquet(staged_plan(spark, base_dir), f"{out_dir}/staged")
 
 
 def consolidated_lines(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
-    staged = staged_lines(spark, base_dir, out_dir)
-    return write_parquet(ledger.consolidate_statements(staged), f"{out_dir}/consolidated")
+    """Write the consolidated table; staging runs inside the same plan, not as its own table."""
+    return write_parquet(consolidated_plan(spark, base_dir), f"{out_dir}/consolidated")
 
 
 def enriched_lines(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
-    consolidated = consolidated_lines(spark, base_dir, out_dir)
-    enriched = registry.enrich_with_registry(consolidated, _registry(spark, base_dir))
-    return write_parquet(enriched, f"{out_dir}/enriched")
+    """Write the enriched table, the common input of validation, summary, dimension and facts."""
+    return write_parquet(enriched_plan(spark, base_dir), f"{out_dir}/enriched")
 
 
 def process_ledger_files(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -101,22 +114,20 @@ def enrich_with_registry(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def validate_enriched_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     out = new_run_dir(spark, "validate_enriched_lines")
-    validated = registry.validate_enriched_lines(enriched_lines(spark, base_dir, out))
+    validated = registry.validate_enriched_lines(enriched_plan(spark, base_dir))
     return write_parquet(validated, f"{out}/validated")
 
 
 def validation_status_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return registry.validation_status_counts(validate_enriched_lines(spark, base_dir))
+    return registry.validation_status_counts(registry.validate_enriched_lines(enriched_plan(spark, base_dir)))
 
 
 def restatement_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
-    staged = staged_lines(spark, base_dir, new_run_dir(spark, "restatement_conflicts"))
-    return ledger.restatement_conflicts(staged)
+    return ledger.restatement_conflicts(staged_plan(spark, base_dir))
 
 
 def unmatched_ledger_operators(spark: SparkSession, base_dir: str) -> DataFrame:
-    consolidated = consolidated_lines(spark, base_dir, new_run_dir(spark, "unmatched_ledger_operators"))
-    return registry.unmatched_ledger_operators(consolidated, _registry(spark, base_dir))
+    return registry.unmatched_ledger_operators(consolidated_plan(spark, base_dir), _registry(spark, base_dir))
 
 
 def publish_summary(enriched: DataFrame, out_dir: str) -> DataFrame:
