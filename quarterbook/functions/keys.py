@@ -50,29 +50,39 @@ def tax_id_digits(text: Column) -> Column:
     return F.regexp_replace(text, "[^0-9]", "")
 
 
-def _check_digit(digits: Column, n: int) -> Column:
+def _digit(number: Column, i: int, width: int = 14) -> Column:
+    """Digit i (1-based, from the left) of a `width`-digit number, by integer arithmetic.
+
+    The number is below 2**52, so dividing in double precision and flooring is exact.
+    """
+    return F.floor(number / F.lit(float(10 ** (width - i)))) % 10
+
+
+def _check_digit(number: Column, n: int) -> Column:
     """Expected digit n+1 of a CNPJ: weights ((n - i) mod 8) + 2 over digits 1..n, mod 11.
 
-    The sum is unrolled into plain arithmetic so it stays inside generated code.
+    r < 2 gives 0, else 11 - r, written branch-free as ((11 - r) mod 11) mod 10. The sum is
+    unrolled into plain arithmetic so it stays inside generated code.
     """
     total = None
     for i in range(1, n + 1):
-        term = (F.ascii(F.substring(digits, i, 1)) - F.lit(48)) * F.lit((n - i) % 8 + 2)
+        term = _digit(number, i) * F.lit((n - i) % 8 + 2)
         total = term if total is None else total + term
-    r = total % 11
-    return F.when(r < 2, F.lit(0)).otherwise(F.lit(11) - r)
+    return ((F.lit(11) - total % 11) % 11) % 10
 
 
 def digits_valid(d: Column) -> Column:
     """CNPJ test on a digits-only column: 14 digits, not all equal, both check digits correct.
 
-    Callers should project the digits once (`tax_id_digits`) and pass the column, since the
-    test reads it some thirty times.
+    Callers should project the digits once (`tax_id_digits`) and pass the column. The check
+    digits are computed on the 14-digit number with integer arithmetic and no branches, so the
+    digits shared by both sums are evaluated once per row.
     """
+    number = d.try_cast("bigint")
+    mismatch = (F.abs(_digit(number, 13) - _check_digit(number, 12))
+                + F.abs(_digit(number, 14) - _check_digit(number, 13)))
     well_formed = (F.length(d) == 14) & (d != F.repeat(F.substring(d, 1, 1), 14))
-    first_ok = (F.ascii(F.substring(d, 13, 1)) - F.lit(48)) == _check_digit(d, 12)
-    second_ok = (F.ascii(F.substring(d, 14, 1)) - F.lit(48)) == _check_digit(d, 13)
-    return F.coalesce(F.when(well_formed, first_ok & second_ok).otherwise(F.lit(False)), F.lit(False))
+    return F.coalesce((mismatch == 0) & well_formed, F.lit(False))
 
 
 def tax_id_valid(text: Column) -> Column:

@@ -53,3 +53,32 @@ def test_tax_id_normalize_is_idempotent(spark, data_root):
     once = reg.select(integer_text(F.col("cnpj")).alias("t"))
     twice = once.select(integer_text(F.col("t")).alias("t"))
     assert_same([tuple(r) for r in once.collect()], [tuple(r) for r in twice.collect()])
+
+
+def _python_cnpj_valid(text):
+    d = "".join(ch for ch in text if ch in "0123456789")
+    if len(d) != 14 or len(set(d)) == 1:
+        return False
+    for n in (12, 13):
+        r = sum(int(d[i - 1]) * ((n - i) % 8 + 2) for i in range(1, n + 1)) % 11
+        if int(d[n]) != (0 if r < 2 else 11 - r):
+            return False
+    return True
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.text(alphabet="0123456789./- ", min_size=0, max_size=20), min_size=1, max_size=200))
+def test_tax_id_check_equals_python(spark, texts):
+    from quarterbook.functions.keys import tax_id_valid
+    import random
+    # Also include made-up ids with correct check digits, which random text rarely hits.
+    rng = random.Random(len(texts))
+    for _ in range(50):
+        base = "".join(rng.choice("0123456789") for _ in range(12))
+        for n in (12, 13):
+            r = sum(int(base[i - 1]) * ((n - i) % 8 + 2) for i in range(1, n + 1)) % 11
+            base += str(0 if r < 2 else 11 - r)
+        texts.append(base)
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(tax_id_valid(F.col("t"))).collect()]
+    assert got == [_python_cnpj_valid(t) for t in texts]
