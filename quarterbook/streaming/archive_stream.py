@@ -29,8 +29,7 @@ def start_archive_ingest(spark: SparkSession, blobs_folder: str, out_dir: str, c
 
     Unreadable archives become report rows and the stream goes on.
     """
-    schema = spark.read.option("pathGlobFilter", f"{blobs_name}*.parquet").parquet(blobs_folder).schema
-    arrivals = landing_stream(spark, blobs_folder, blobs_name, schema, max_files_per_trigger)
+    arrivals = landing_stream(spark, blobs_folder, blobs_name, None, max_files_per_trigger)
 
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
         scan_dir = batch_path(f"{out_dir}/scan", batch_id)

@@ -2,17 +2,41 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 
-def landing_stream(spark: SparkSession, folder: str, name: str, schema,
+def stream_source(folder: str, name: str) -> tuple[str, str]:
+    """(directory, file pattern) holding the arriving files of table `name` in `folder`.
+
+    A table stored as a directory (``name.parquet/`` with part files, the usual layout on a
+    cluster) streams that directory; a table kept as single files next to others streams the
+    folder's files named ``name*.parquet``.
+    """
+    table_dir = f"{folder.rstrip('/')}/{name}.parquet"
+    local = "://" not in table_dir or table_dir.startswith("file:")
+    plain = table_dir.split(":", 1)[-1] if table_dir.startswith("file:") else table_dir
+    if local and not os.path.isdir(plain):
+        return folder, f"{name}*.parquet"
+    return table_dir, "*.parquet"
+
+
+def source_schema(spark: SparkSession, folder: str, name: str):
+    directory, pattern = stream_source(folder, name)
+    return spark.read.option("pathGlobFilter", pattern).parquet(directory).schema
+
+
+def landing_stream(spark: SparkSession, folder: str, name: str, schema=None,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files named `name*.parquet` that appear in `folder`."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    """Stream the Parquet files of table `name` that appear in `folder` (see `stream_source`)."""
+    directory, pattern = stream_source(folder, name)
+    schema = schema or source_schema(spark, folder, name)
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(directory)
 
 
 def batch_path(out_dir: str, batch_id: int) -> str:

@@ -29,8 +29,7 @@ def start_ledger_ingest(spark: SparkSession, members_folder: str, lines: DataFra
     All ledger rules are per file and a file arrives whole, so a batch is staged on its own;
     late files for old quarters are staged like any other, nothing is dropped for lateness.
     """
-    members_schema = _members_schema(spark, members_folder, members_name)
-    arrivals = landing_stream(spark, members_folder, members_name, members_schema, max_files_per_trigger)
+    arrivals = landing_stream(spark, members_folder, members_name, None, max_files_per_trigger)
 
     def stage_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(ledger.process_ledger_files(batch, ledger.lines_of_members(lines, batch)), out_dir, batch_id)
@@ -41,10 +40,6 @@ def start_ledger_ingest(spark: SparkSession, members_folder: str, lines: DataFra
     return writer.start()
 
 
-def _members_schema(spark: SparkSession, folder: str, name: str):
-    return spark.read.option("pathGlobFilter", f"{name}*.parquet").parquet(folder).schema
-
-
 def staged_so_far(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_batches(spark, out_dir, STAGED_SCHEMA)
 

@@ -26,8 +26,7 @@ def start_period_totals(spark: SparkSession, facts_folder: str, out_dir: str, ch
     old period updates that period whenever it arrives. The state holds one row per operator
     and period, which grows with the number of operators, not with the number of lines.
     """
-    schema = spark.read.option("pathGlobFilter", f"{facts_name}*.parquet").parquet(facts_folder).schema
-    lines = landing_stream(spark, facts_folder, facts_name, schema, max_files_per_trigger)
+    lines = landing_stream(spark, facts_folder, facts_name, None, max_files_per_trigger)
     totals = (lines.groupBy("registry_id", "period")
               .agg(F.sum("amount").cast("decimal(25,2)").alias("total")))
 

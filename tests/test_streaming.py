@@ -81,3 +81,12 @@ def test_archive_stream_once(spark, data_root, scratch, folder):
         archive_stream.run_until_caught_up(
             archive_stream.start_archive_ingest(spark, f"{scratch}/landing", out, ck, max_files_per_trigger=1))
     assert_same(rows(archive_stream.staged_so_far(spark, out)), rows(aj.ingest_archive_blobs(spark, base)))
+
+
+def test_streams_read_tables_stored_as_directories(spark, data_root, scratch):
+    base = f"{data_root}/sf0.01"
+    spark.read.parquet(f"{base}/wh_expenses.parquet").repartition(3).write.parquet(f"{scratch}/tables/wh_expenses.parquet")
+    out, ck = f"{scratch}/totals", f"{scratch}/ck"
+    totals_stream.run_until_caught_up(totals_stream.start_period_totals(spark, f"{scratch}/tables", out, ck))
+    expected = rows(fa.operator_period_totals(read_table(spark, base, "wh_expenses")))
+    assert_same(rows(totals_stream.current_totals(spark, out)), expected)
