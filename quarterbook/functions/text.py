@@ -8,12 +8,26 @@ from pyspark.sql import functions as F
 # Words whose presence in an account description marks an expense line.
 EXPENSE_KEYWORDS = ("EVENTO", "SINISTRO", "DESPESA", "PROVIS")
 
+# Unicode White_Space characters: tab to carriage return, space, next line, no-break space,
+# ogham space, the en quad to hair space range, line and paragraph separators, narrow no-break
+# space, medium mathematical space and ideographic space.
+WHITE_SPACE = (["\t", "\n", "\u000b", "\f", "\r", " ", "\u0085", "\u00a0", "\u1680"]
+               + [chr(c) for c in range(0x2000, 0x200B)]
+               + ["\u2028", "\u2029", "\u202f", "\u205f", "\u3000"])
+
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 
 
 def strip_ws(col: Column | str) -> Column:
-    """Remove white space (Unicode aware) at both ends; `trim` alone removes only spaces."""
-    return F.regexp_replace(F.col(col) if isinstance(col, str) else col, _EDGE_SPACE, "")
+    """Remove white space (Unicode aware) at both ends; `trim` alone removes only spaces.
+
+    Spaces are trimmed by the fast built-in; the regular expression runs only for the rare
+    values that still begin or end with another white-space character.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    spaced = F.trim(c)
+    edge = F.substring(spaced, 1, 1).isin(WHITE_SPACE) | F.substring(spaced, -1, 1).isin(WHITE_SPACE)
+    return F.when(edge, F.regexp_replace(spaced, _EDGE_SPACE, "")).otherwise(spaced)
 
 
 def keyword_pattern(keywords=EXPENSE_KEYWORDS) -> str:

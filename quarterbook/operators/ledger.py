@@ -55,29 +55,41 @@ def member_path_periods(members: DataFrame) -> DataFrame:
     return members.select("member_id", period_from_path(F.col("archive_path")).alias("path_period"))
 
 
-def file_codes(lines: DataFrame, keys: list[str], account: str = "account_raw") -> DataFrame:
-    """Distinct trimmed, non-empty account codes per file."""
+def file_codes(lines: DataFrame, keys: list[str], account: str = "account_raw",
+               keep_empty: bool = False) -> DataFrame:
+    """Distinct trimmed account codes per file; null and empty codes only with `keep_empty`.
+
+    Keeping them lets a caller avoid a filter that the optimizer would push below the
+    deduplication, where the trim would run again on every line.
+    """
     code = strip_ws(F.col(account))
-    return (lines.select(*keys, code.alias("account"))
-            .filter(F.col("account").isNotNull() & (F.col("account") != "")).distinct())
+    codes = lines.select(*keys, code.alias("account")).distinct()
+    if not keep_empty:
+        codes = codes.filter(F.col("account").isNotNull() & (F.col("account") != ""))
+    return codes
 
 
 def _proper_prefixes(codes: DataFrame, keys: list[str]) -> DataFrame:
     """Every (file, code, proper prefix of the code) triple.
 
     A code of length L has L - 1 proper prefixes; the expansion is linear in the code set and
-    replaces a quadratic prefix test with equi-joins on (file, prefix).
+    replaces a quadratic prefix test with equi-joins on (file, prefix). Codes shorter than two
+    characters (empty and null included) explode to nothing, without a filter.
     """
-    n = F.explode(F.sequence(F.lit(1), F.length("account") - 1))
-    return (codes.filter(F.length("account") > 1)
-            .select(*keys, "account", n.alias("_n"))
+    lengths = F.when(F.length("account") > 1, F.sequence(F.lit(1), F.length("account") - 1))
+    return (codes.select(*keys, "account", F.explode(lengths).alias("_n"))
             .select(*keys, "account", F.expr("substring(account, 1, _n)").alias("prefix")))
 
 
 def parent_codes(codes: DataFrame, keys: list[str]) -> DataFrame:
-    """Codes that are a proper prefix of another code of the same file (distinct)."""
+    """Codes that are a proper prefix of another code of the same file (distinct).
+
+    The table grows with the number of files, and the planner's size estimate does not count
+    the prefix expansion, so joins against it are pinned to a shuffled hash join: each task
+    builds only its partition of the codes, and no copy is ever collected for a broadcast.
+    """
     return (_proper_prefixes(codes, keys).select(*keys, F.col("prefix").alias("account"))
-            .distinct())
+            .distinct().hint("shuffle_hash"))
 
 
 def leaf_codes(codes: DataFrame, keys: list[str]) -> DataFrame:
@@ -147,8 +159,7 @@ def stage_lines(lines: DataFrame, files: DataFrame, keys: list[str],
     and the money format are decided over all lines of a file; the keyword filter runs before
     the joins so only expense lines are shuffled. Repeated lines stay repeated.
     """
-    codes = file_codes(lines, keys)
-    parents = parent_codes(codes, keys)
+    parents = parent_codes(file_codes(lines, keys, keep_empty=True), keys)
     fmt = file_money_format(lines, keys)
     period_ok = F.col("has_period_column") | F.col("path_period").isNotNull()
     info = files.filter(period_ok).join(fmt, keys, "left")
