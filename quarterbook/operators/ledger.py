@@ -113,7 +113,7 @@ def code_ancestry(codes: DataFrame, keys: list[str]) -> DataFrame:
     present = pre.join(codes.select(*keys, F.col("account").alias("prefix")), [*keys, "prefix"], "left_semi")
     chains = present.groupBy(*keys, "account").agg(
         F.max_by("prefix", F.length("prefix")).alias("parent"),
-        F.count("*").cast("int").alias("depth"))
+        F.count("*").cast("int").alias("depth")).hint("shuffle_hash")
     return (codes.join(chains, [*keys, "account"], "left")
             .select(*keys, "account", "parent", F.coalesce("depth", F.lit(0)).alias("depth")))
 
