@@ -82,3 +82,18 @@ def test_tax_id_check_equals_python(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(tax_id_valid(F.col("t"))).collect()]
     assert got == [_python_cnpj_valid(t) for t in texts]
+
+
+def test_distributed_rank_equals_row_number(spark):
+    from pyspark.sql import Window
+    from quarterbook.operators.ranking import dense_order_rank
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "7")
+    try:
+        df = spark.range(5000).select((F.col("id") * 7919 % 1000).alias("a"), F.col("id").alias("b"))
+        order = [F.col("a").desc(), F.col("b").asc()]
+        got = {(r.a, r.b): r.rank for r in dense_order_rank(df, order).collect()}
+        want = {(r.a, r.b): r.rn for r in df.withColumn("rn", F.row_number().over(Window.orderBy(*order))).collect()}
+        assert got == want
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
