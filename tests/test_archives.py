@@ -186,3 +186,21 @@ def test_archive_and_loose_files_from_a_folder(spark, scratch):
     assert report == [("loaded", 1), ("unreadable_archive", 0)]
     loose = archive_ingest.stage_archives(zip_archives.scan_archives(zip_archives.read_loose_ledger_files(spark, f"{scratch}/loose")))
     assert [(r.member_name, r.description, r.period) for r in loose.collect()] == [("b.TXT", "Provisão", "2024-03-31")]
+
+
+def test_member_with_bad_crc_is_reported_and_skipped(spark):
+    good = HEADER + "\n2024-01-01;1;41;Eventos;1,00\n"
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_STORED) as z:
+        z.writestr("a.csv", good)
+        z.writestr("b.csv", good)
+    data = bytearray(buf.getvalue())
+    # Made up for the test: flip one stored byte of the second member so its CRC check fails.
+    start = data.index(b"b.csv") + len("b.csv")
+    pos = data.index(b"Eventos", start)
+    data[pos] ^= 0x20
+    df = blobs(spark, [("2024/Q1/1T2024.zip", bytes(data))])
+    scan = zip_archives.scan_archives(df)
+    report = {(r.member_name, r.status, r.staged_rows)
+              for r in archive_ingest.ingest_report(scan, archive_ingest.stage_archives(scan)).collect()}
+    assert report == {("a.csv", "loaded", 1), ("b.csv", "unreadable_member", 0)}
