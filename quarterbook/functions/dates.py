@@ -23,22 +23,25 @@ def parse_period(text: Column) -> Column:
     )
 
 
+# The first directory of exactly four digits and the directory right after it. Whole
+# directories are skipped lazily from the start, so the earliest four-digit directory wins; both
+# parts must end in '/', so the archive's own file name never counts as a directory.
+YEAR_AND_NEXT_DIR = r"^(?:[^/]*/)*?([0-9]{4})/([^/]*)/"
+
+
 def period_from_path(archive_path: Column) -> Column:
     """Reporting date from an archive's directories, for files without a period column.
 
     The first directory of exactly four digits is the year; the directory right after it gives
     the day: Q1..Q4 the quarter's last day, any other name 1 January. Null without such a pair.
     """
-    dirs = F.slice(F.split(archive_path, "/"), 1, F.greatest(F.size(F.split(archive_path, "/")) - 1, F.lit(0)))
-    year_pos = F.array_position(F.transform(dirs, lambda d: d.rlike(r"^[0-9]{4}$")), True)
-    year = F.get(dirs, (year_pos - 1).cast("int"))
-    after = F.get(dirs, year_pos.cast("int"))
+    year = F.regexp_extract(archive_path, YEAR_AND_NEXT_DIR, 1)
+    after = F.regexp_extract(archive_path, YEAR_AND_NEXT_DIR, 2)
     quarter = F.regexp_extract(after, r"^Q([1-4])$", 1)
-    quarter_end = F.last_day(F.make_date(year.try_cast("int"), quarter.try_cast("int") * 3, F.lit(1)))
-    new_year = F.make_date(year.try_cast("int"), F.lit(1), F.lit(1))
-    return (F.when((year_pos == 0) | after.isNull(), F.lit(None).cast("date"))
-            .when(quarter != "", quarter_end)
-            .otherwise(new_year))
+    y = year.try_cast("int")
+    return (F.when(year == "", F.lit(None).cast("date"))
+            .when(quarter != "", F.last_day(F.make_date(y, quarter.try_cast("int") * 3, F.lit(1))))
+            .otherwise(F.make_date(y, F.lit(1), F.lit(1))))
 
 
 def quarter_index(date: Column) -> Column:

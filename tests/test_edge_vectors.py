@@ -290,3 +290,11 @@ def test_summary_per_period_grain(spark):
             (1, "t", "A", "c", "SP", dt.date(2024, 4, 1), 2024, Decimal(60), "x", "4", "ENCONTRADO")]
     r = warehouse_load.expense_summary(spark.createDataFrame(rows, ENRICHED_SCHEMA), grain="period").first()
     assert (r.total, r.mean, r.stddev) == (Decimal("90.00"), Decimal("45.00"), Decimal("21.21"))
+
+
+def test_period_from_path_more_layouts(spark):
+    paths = ["/2024/Q1/x.zip", "2024//x.zip", "2024/2025/x.zip", "12345/Q1/x.zip", "a/b/2023/Q3/c/x.zip",
+             "2024", "2024/", "x/2024/Q5/y.zip", None]
+    got = col_values(spark, paths, period_from_path)
+    assert got == [dt.date(2024, 3, 31), dt.date(2024, 1, 1), dt.date(2024, 1, 1), None, dt.date(2023, 9, 30),
+                   None, None, dt.date(2024, 1, 1), None]
