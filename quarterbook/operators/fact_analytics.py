@@ -474,3 +474,33 @@ SELECT period, count(*) AS operators, CAST(sum(total) AS DECIMAL(25,2)) AS total
        CASE WHEN sum(total) <> 0 THEN CAST(round(max(total) * 100 / sum(total), 2) AS DOUBLE) END AS top_share_pct
 FROM t GROUP BY period
 """
+
+
+def operator_growth_by_category(expenses: DataFrame, operators: DataFrame) -> DataFrame:
+    """Growth from the first to the last period per operator category.
+
+    Only operators present in both boundary periods count; their boundary totals are summed per
+    category and compared as in the per-operator growth (decimal, half away from zero). A zero
+    or null first total gives a null growth.
+    """
+    pairs = boundary_period_pairs(expenses).join(operators.select("registry_id", "category"),
+                                                 "registry_id", "inner")
+    per_cat = pairs.groupBy("category").agg(
+        F.count("*").alias("operators"),
+        F.sum("first_total").cast(TOTAL_TYPE).alias("first_total"),
+        F.sum("last_total").cast(TOTAL_TYPE).alias("last_total"))
+    growth = F.try_divide((F.col("last_total") - F.col("first_total")) * F.lit(100), F.col("first_total"))
+    return per_cat.select("category", "operators", "first_total", "last_total",
+                          F.when(F.col("first_total") != 0, F.round(growth, 2)).cast("double").alias("growth_pct"))
+
+
+OPERATOR_GROWTH_BY_CATEGORY_SQL = f"""
+WITH p AS ({BOUNDARY_PERIOD_PAIRS_SQL}),
+c AS (SELECT o.category, count(*) AS operators, CAST(sum(p.first_total) AS DECIMAL(25,2)) AS first_total,
+             CAST(sum(p.last_total) AS DECIMAL(25,2)) AS last_total
+      FROM p JOIN wh_operators o USING (registry_id) GROUP BY o.category)
+SELECT category, operators, first_total, last_total,
+       CASE WHEN first_total <> 0 THEN CAST(round((last_total - first_total) * 100 / first_total, 2) AS DOUBLE) END
+       AS growth_pct
+FROM c
+"""

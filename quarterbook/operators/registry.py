@@ -211,3 +211,21 @@ SELECT registry_id, count(*) AS lines, CAST(sum(amount) AS DECIMAL(28,4)) AS tot
 WHERE registry_id IS NOT NULL AND registry_id NOT IN (SELECT rid FROM r WHERE rid IS NOT NULL)
 GROUP BY registry_id
 """
+
+
+def validation_issue_trend(validated: DataFrame) -> DataFrame:
+    """Lines per calendar quarter and validation issue (VALIDO counts the clean lines).
+
+    A line with several issues counts once under each; lines without a period form the null
+    quarter.
+    """
+    issues = validated.select(F.trunc("period", "quarter").alias("quarter_start"),
+                              F.explode(F.split("validation_status", ";")).alias("issue"))
+    return issues.groupBy("quarter_start", "issue").agg(F.count("*").alias("lines"))
+
+
+VALIDATION_ISSUE_TREND_SQL = f"""
+WITH v AS (SELECT CAST(date_trunc('quarter', period) AS DATE) AS quarter_start,
+                  unnest(string_split(validation_status, ';')) AS issue FROM ({VALIDATED_SQL}) x)
+SELECT quarter_start, issue, count(*) AS lines FROM v GROUP BY 1, 2
+"""

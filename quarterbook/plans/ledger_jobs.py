@@ -122,6 +122,10 @@ def validation_status_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return registry.validation_status_counts(registry.validate_enriched_lines(enriched_plan(spark, base_dir)))
 
 
+def validation_issue_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    return registry.validation_issue_trend(registry.validate_enriched_lines(enriched_plan(spark, base_dir)))
+
+
 def restatement_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     return ledger.restatement_conflicts(staged_plan(spark, base_dir))
 

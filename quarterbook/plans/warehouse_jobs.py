@@ -121,6 +121,10 @@ def expense_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
     return fa.expense_concentration(_expenses(spark, base_dir))
 
 
+def operator_growth_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    return fa.operator_growth_by_category(_expenses(spark, base_dir), _operators(spark, base_dir))
+
+
 def operator_search_page(spark: SparkSession, base_dir: str, search: str | None = DEFAULT_SEARCH,
                          page: int = DEFAULT_PAGE, limit: int = DEFAULT_PAGE_SIZE) -> DataFrame:
     return lookup.operator_search_page(_operators(spark, base_dir), search, page, limit)

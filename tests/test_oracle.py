@@ -32,6 +32,8 @@ CASES = {
     "quarter_over_quarter_change": (wj.quarter_over_quarter_change, fa.QUARTER_OVER_QUARTER_CHANGE_SQL),
     "category_share_by_state": (wj.category_share_by_state, fa.CATEGORY_SHARE_BY_STATE_SQL),
     "expense_concentration": (wj.expense_concentration, fa.EXPENSE_CONCENTRATION_SQL),
+    "operator_growth_by_category": (wj.operator_growth_by_category, fa.OPERATOR_GROWTH_BY_CATEGORY_SQL),
+    "validation_issue_trend": (lj.validation_issue_trend, registry.VALIDATION_ISSUE_TREND_SQL),
     "top_operators": (wj.top_operators, fa.TOP_OPERATORS_SQL),
     "member_header_map": (lj.member_header_map, ledger.MEMBER_HEADER_MAP_SQL),
     "leaf_accounts": (lj.leaf_accounts, ledger.LEAF_ACCOUNTS_SQL),

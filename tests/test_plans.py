@@ -14,7 +14,7 @@ WAREHOUSE = ["period_bounds", "boundary_period_pairs", "operator_period_totals",
              "next_quarter_forecast", "operator_quarter_totals", "growth_top5", "states_top5",
              "above_average_count", "global_stats", "top_operators", "dashboard_stats",
              "operator_search_page", "operator_count", "quarter_over_quarter_change",
-             "category_share_by_state", "expense_concentration"]
+             "category_share_by_state", "expense_concentration", "operator_growth_by_category"]
 LEDGER = ["member_header_map", "leaf_accounts", "account_ancestry", "expense_filter", "amount_normalize",
           "period_from_path", "period_normalize", "registry_key_coercion", "tax_id_normalize", "tax_id_check",
           "duplicate_registry_ids"]
