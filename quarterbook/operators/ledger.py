@@ -69,7 +69,7 @@ def file_codes(lines: DataFrame, keys: list[str], account: str = "account_raw",
     return codes
 
 
-def _proper_prefixes(codes: DataFrame, keys: list[str]) -> DataFrame:
+def _proper_prefixes(codes: DataFrame, keys: list[str], carry: list[str] = ()) -> DataFrame:
     """Every (file, code, proper prefix of the code) triple.
 
     A code of length L has L - 1 proper prefixes; the expansion is linear in the code set and
@@ -77,8 +77,8 @@ def _proper_prefixes(codes: DataFrame, keys: list[str]) -> DataFrame:
     characters (empty and null included) explode to nothing, without a filter.
     """
     lengths = F.when(F.length("account") > 1, F.sequence(F.lit(1), F.length("account") - 1))
-    return (codes.select(*keys, "account", F.explode(lengths).alias("_n"))
-            .select(*keys, "account", F.expr("substring(account, 1, _n)").alias("prefix")))
+    return (codes.select(*keys, "account", *carry, F.explode(lengths).alias("_n"))
+            .select(*keys, "account", *carry, F.expr("substring(account, 1, _n)").alias("prefix")))
 
 
 def parent_codes(codes: DataFrame, keys: list[str]) -> DataFrame:
@@ -159,14 +159,22 @@ def stage_lines(lines: DataFrame, files: DataFrame, keys: list[str],
     and the money format are decided over all lines of a file; the keyword filter runs before
     the joins so only expense lines are shuffled. Repeated lines stay repeated.
     """
-    parents = parent_codes(file_codes(lines, keys, keep_empty=True), keys)
-    fmt = file_money_format(lines, keys)
+    # One aggregation at (file, code) grain feeds both per-file rules. The parent branch keeps
+    # the format flag as a grouping column (duplicates are harmless on the anti-join's build
+    # side), so both branches share the same subtree and Spark reuses its exchange instead of
+    # scanning and shuffling the lines twice.
+    per_code = (lines.groupBy(*keys, strip_ws(F.col("account_raw")).alias("account"))
+                .agg(F.bool_and(is_plain_number(F.col("vl"))).alias("_plain")))
+    parents = (_proper_prefixes(per_code, keys, carry=["_plain"])
+               .select(*keys, F.col("prefix").alias("account"), "_plain")
+               .distinct().hint("shuffle_hash"))
+    fmt = per_code.groupBy(*keys).agg(F.bool_and("_plain").alias("_plain"))
     period_ok = F.col("has_period_column") | F.col("path_period").isNotNull()
     info = files.filter(period_ok).join(fmt, keys, "left")
     kept = (lines.filter(names_expense(F.col("descricao"), keywords))
             .join(info, keys, "inner")
             .withColumn("account", strip_ws(F.col("account_raw")))
-            .join(parents, [*keys, "account"], "left_anti"))
+            .join(parents.select(*keys, "account"), [*keys, "account"], "left_anti"))
     period = F.when(F.col("has_period_column"), F.col("data")).otherwise(
         F.date_format(F.col("path_period"), "yyyy-MM-dd"))
     return kept.select(*keys, "line_no",
