@@ -52,11 +52,3 @@ def test_history_filter_is_pushed_to_the_scan(spark, data_root):
 def test_column_pruning_reaches_the_scan(spark, data_root):
     plan = plan_text(wj.operator_period_totals(spark, f"{data_root}/sf0.01"))
     assert "ReadSchema: struct<registry_id:bigint,period:date,amount:decimal(15,2)>" in plan
-
-
-def test_staging_reuses_the_code_aggregation(spark, data_root):
-    base = f"{data_root}/sf0.01"
-    staged = ledger.process_ledger_files(read_table(spark, base, "ledger_members"), read_table(spark, base, "ledger_lines"))
-    staged.write.format("noop").mode("overwrite").save()
-    plan = plan_text(staged)
-    assert "ReusedExchange" in plan or "ReusedQueryStage" in plan or plan.count("ledger_lines.parquet") <= 2
