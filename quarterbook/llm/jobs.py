@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quarterbook.llm import personal_data, secrets
+from quarterbook.llm import bpe, exact_dedup, personal_data, secrets
 from quarterbook.sources.tables import read_table
 
 
@@ -16,3 +19,23 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, digest and places of the secrets in every document."""
     return secrets.secrets_report(secrets.find_secrets(read_table(spark, folder, "documents")))
+
+
+def token_ids(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Size and digests of every document's token ids and of the text decoded from them.
+
+    ``tokenizer`` is the path of a byte-level BPE definition, by default byte_bpe_50k.json in the
+    folder that the environment variable TOKENIZER_DIR names.
+    """
+    definition = bpe.read_definition(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoded = read_table(spark, folder, "documents").select("doc_id", bpe.encode(F.col("text"), definition).alias("ids"))
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(bpe.decode(F.col("ids"), definition), 256).alias("decoded_sha256"))
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document the one that stays of its exact copies."""
+    labels = exact_dedup.label_copies(read_table(spark, folder, "documents"))
+    return labels.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
