@@ -24,9 +24,9 @@ WORD = regex.compile(
 
 NONE = np.iinfo(np.int64).max
 #: Texts are encoded in blocks of so many characters, words in matrices of so many cells.
-BLOCK_CHARS, CELLS = 1 << 20, 1 << 20
+BLOCK_CHARS, CELLS = 1 << 19, 1 << 17
 #: Words remembered by a task before it starts afresh.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 
 
 def byte_letters() -> list[str]:

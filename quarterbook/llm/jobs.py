@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterbook.llm import bpe, exact_dedup, personal_data, secrets
+from quarterbook.llm import bpe, exact_dedup, language_model, personal_data, secrets, sharding
 from quarterbook.sources.tables import read_table
 
 
@@ -39,3 +39,15 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For every document the one that stays of its exact copies."""
     labels = exact_dedup.label_copies(read_table(spark, folder, "documents"))
     return labels.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document under a word model and a log-bilinear model."""
+    return language_model.score_documents(read_table(spark, folder, "documents"))
+
+
+def byte_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in 16 shards of nearly equal bytes."""
+    return sharding.assign_shards(read_table(spark, folder, "documents"), 16).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
