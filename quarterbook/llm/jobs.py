@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterbook.llm import bpe, exact_dedup, language_model, personal_data, secrets, sharding
+from quarterbook.llm import bpe, exact_dedup, language_model, personal_data, secrets, sharding, toxicity
 from quarterbook.sources.tables import read_table
 
 
@@ -51,3 +51,8 @@ def byte_shards(spark: SparkSession, folder: str) -> DataFrame:
     return sharding.assign_shards(read_table(spark, folder, "documents"), 16).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learnt from the labelled ones."""
+    return toxicity.score_toxicity(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
