@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterbook.llm import bpe, exact_dedup, language_model, personal_data, secrets, sharding, toxicity
+from quarterbook.llm import (
+    bpe, decontamination, exact_dedup, language_model, personal_data, quality, secrets, sharding, toxicity)
 from quarterbook.sources.tables import read_table
 
 
@@ -56,3 +57,13 @@ def byte_shards(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learnt from the labelled ones."""
     return toxicity.score_toxicity(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learnt from the labelled ones."""
+    return quality.score_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """The benchmark items that every document holds."""
+    return decontamination.find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
