@@ -18,17 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from quarterbook.llm.storage import stored, text_key, whole_text
+from quarterbook.llm.storage import bitmap, in_bitmap, stored, text_key, whole_text
 from quarterbook.llm.words import Words, blocks, shingles, text_bytes
 
 SEED_WORDS = 5
 #: Share of a benchmark item's words that a document must hold.
 COVERED = 0.5
-#: The bitmap has 2^26 bits (8 MB) whatever the benchmark's size.
-BITMAP_BITS = 26
 
 
-def seeds(batches: Iterator[pa.RecordBatch], bitmap: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+def seeds(batches: Iterator[pa.RecordBatch], held: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
     """Per text its key, number of words, and its seeds with their places; with a bitmap, only those in it."""
     for batch in batches:
         words, bounds, places, hashes = [], [np.zeros(1, np.int64)], [], []
@@ -36,9 +34,8 @@ def seeds(batches: Iterator[pa.RecordBatch], bitmap: np.ndarray | None = None) -
             found = Words(data, offsets)
             runs, ends = shingles(found.hashes, found.bounds, SEED_WORDS)
             place = np.arange(len(runs)) - np.repeat(ends[:-1], np.diff(ends))
-            if bitmap is not None:
-                slot = runs >> np.uint64(64 - BITMAP_BITS)
-                hit = np.flatnonzero(bitmap[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1))
+            if held is not None:
+                hit = in_bitmap(runs, held)
                 runs, place, ends = runs[hit], place[hit], np.searchsorted(hit, ends)
             words.append(np.diff(found.bounds))
             bounds.append(ends[1:] + bounds[-1][-1])
@@ -94,14 +91,9 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, covered: float
         seeds, "id long, words int, seeds array<struct<place int, seed long>>").select(
             "id", "words", F.explode("seeds").alias("s")).select(F.col("id").alias("item_id"), F.col("words").alias("item_words"),
                                                                  F.col("s.place").alias("j"), "s.seed"), "benchmark-seeds")
-    slot = F.shiftrightunsigned("seed", 64 - BITMAP_BITS)
-    cells = items.select(F.shiftright(slot, 6).alias("cell"), F.expr(f"shiftleft(1L, cast(shiftrightunsigned(seed, {64 - BITMAP_BITS}) & 63 as int))").alias("bit")
-                         ).groupBy("cell").agg(F.bit_or("bit").alias("bits")).toPandas()  # 2^20 rows at most
-    bitmap = np.zeros(1 << (BITMAP_BITS - 6), np.uint64)
-    bitmap[cells["cell"].to_numpy(np.int64)] = cells["bits"].to_numpy(np.int64).view(np.uint64)
-
+    held = bitmap(items.select("seed"))
     texts = documents.select("doc_id", whole_text(F.col("text")).alias("text"), text_key(F.col("text")).alias("key"))
-    found = stored(texts.mapInArrow(lambda batches: seeds(batches, bitmap),
+    found = stored(texts.mapInArrow(lambda batches: seeds(batches, held),
                                     "id long, words int, seeds array<struct<place int, seed long>>, key binary"), "document-seeds")
     pairs = found.select("key", F.explode("seeds").alias("s")).select("key", F.col("s.place").alias("i"), "s.seed").join(
         items, "seed").groupBy("key", "item_id", "item_words").agg(F.collect_set(F.struct("i", "j")).alias("pairs"))

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.llm import (
-    bpe, decontamination, exact_dedup, language_model, personal_data, quality, secrets, sharding, toxicity)
+    bpe, decontamination, exact_dedup, language_model, near_duplicates, personal_data, quality, secrets, sharding,
+    toxicity)
 from quarterbook.sources.tables import read_table
 
 
@@ -67,3 +68,9 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """The benchmark items that every document holds."""
     return decontamination.find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate class and number of links of every document."""
+    return near_duplicates.group_documents(read_table(spark, folder, "documents")).select(
+        "doc_id", "class_id", "class_size", "n_links", F.col("first").alias("kept"))

@@ -17,7 +17,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.llm.storage import whole_text
 from quarterbook.llm.training import fit_logistic, held_out, labelled_sample, sigmoid
 from quarterbook.llm.words import Words, blocks, text_bytes
 
@@ -69,12 +68,10 @@ def metadata_view(language: pa.Array, source: pa.Array, n_chars: pa.Array) -> np
     return out
 
 
-def views(batch: pa.RecordBatch | pa.Table) -> list[np.ndarray]:
-    def column(name: str) -> pa.Array:
-        values = batch.column(name)
-        return values.combine_chunks() if isinstance(values, pa.ChunkedArray) else values
-
-    return [content_view(column("text")), metadata_view(column("lang"), column("source"), column("n_chars"))]
+def views(documents: pa.StructArray) -> list[np.ndarray]:
+    """Both views of documents with text, lang, source and n_chars."""
+    return [content_view(documents.field("text")),
+            metadata_view(*(documents.field(name) for name in ("lang", "source", "n_chars")))]
 
 
 @dataclass
@@ -139,24 +136,24 @@ def co_train(labelled: list[np.ndarray], targets: np.ndarray, pool: list[np.ndar
 
 def train(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE, pool: int = POOL) -> QualityModel:
     """Fit the model to bounded samples of the labelled and the unlabelled documents."""
-    columns = documents.select("doc_id", "text", "lang", "source", F.col("n_chars").cast("long").alias("n_chars"))
+    columns = documents.select("doc_id", "text", "lang", "source", "n_chars")
     known = labelled_sample(columns, labels.select("doc_id", "quality"), "quality", sample).toArrow()
     ids = columns.select("doc_id").join(labels.select("doc_id"), "doc_id", "left_anti").filter(
         F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))).distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(pool)
     unknown = columns.join(F.broadcast(ids), "doc_id").dropDuplicates(["doc_id"]).orderBy("doc_id").toArrow()
-    return co_train(views(known), known["quality"].to_numpy().astype(float), views(unknown))
+    known_views, unknown_views = (views(rows.to_struct_array().combine_chunks()) for rows in (known, unknown))
+    return co_train(known_views, known["quality"].to_numpy().astype(float), unknown_views)
 
 
 def with_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     """One row per document: document (all columns as a struct), content, metadata, probability."""
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            judged = model.probabilities(views(batch))
+            judged = model.probabilities(views(batch.column("document")))
             yield pa.RecordBatch.from_arrays([batch.column("document"), *(pa.array(p, pa.float64()) for p in judged)],
                                              names=["document", "content", "metadata", "probability"])
 
-    rows = documents.select(F.struct("*").alias("document"), whole_text(F.col("text")).alias("text"), "lang", "source",
-                            F.col("n_chars").cast("long").alias("n_chars"))
+    rows = documents.select(F.struct("*").alias("document"))
     kind = rows.schema["document"].dataType.simpleString()
     return rows.mapInArrow(judge, f"document {kind}, content double, metadata double, probability double")
 

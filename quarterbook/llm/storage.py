@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,3 +32,28 @@ def stored(frame: DataFrame, label: str) -> DataFrame:
     path = new_run_dir(spark, label)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+#: A bitmap has 2^26 bits (8 MB) however many values it stands for.
+BITMAP_BITS = 26
+
+
+def bitmap(values: DataFrame) -> np.ndarray:
+    """Which leading 26 bits occur in a frame of one long column; tasks use it to pass over other values.
+
+    It never misses a value, and what it lets through is to be joined exactly.
+    """
+    value = F.col(values.columns[0])
+    slot = F.shiftrightunsigned(value, 64 - BITMAP_BITS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(63).cast("int"))
+    cells = values.select(F.shiftright(slot, 6).alias("cell"), bit.alias("bit")).groupBy("cell").agg(
+        F.bit_or("bit").alias("bits")).toPandas()  # 2^20 rows at most
+    out = np.zeros(1 << (BITMAP_BITS - 6), np.uint64)
+    out[cells["cell"].to_numpy(np.int64)] = cells["bits"].to_numpy(np.int64).view(np.uint64)
+    return out
+
+
+def in_bitmap(values: np.ndarray, held: np.ndarray) -> np.ndarray:
+    """Places of the 64-bit values that the bitmap lets through."""
+    slot = values >> np.uint64(64 - BITMAP_BITS)
+    return np.flatnonzero(held[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1))
