@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.llm import bpe, decontamination, exact_dedup, near_duplicates, quality
-from quarterbook.llm.storage import stored, whole_text
+from quarterbook.llm.storage import stored
 from quarterbook.sources.tables import read_table
 
 
@@ -43,9 +43,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     The vocabulary is byte_bpe_50k.json in the folder that TOKENIZER_DIR names.
     """
     definition = bpe.read_definition(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    encoded = docs.select("doc_id", "lang", "source", "text", bpe.encode(F.col("text"), definition).alias("tokens"))
-    return encoded.select("doc_id", "lang", "source", "tokens", F.size("tokens").alias("n_tokens"),
-                          (bpe.decode(F.col("tokens"), definition) == whole_text(F.col("text"))).alias("lossless"))
+    return bpe.tokenize(docs.select("doc_id", "lang", "source", "text"), definition).select(
+        "document.*", "tokens", F.size("tokens").alias("n_tokens"), "lossless")
 
 
 STAGES = [

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: How byte-level vocabularies of this family split a text into words.
@@ -169,16 +169,17 @@ class BytePairTokenizer:
         return b"".join(map(self.token_bytes.__getitem__, ids)).decode("utf-8", "replace")
 
 
-def _blocks(texts: pa.Array) -> Iterator[list[str]]:
-    block, chars = [], 0
+def _blocks(texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
+    """Consecutive texts of about ``BLOCK_CHARS`` characters together, and the first one's place."""
+    first, block, chars = 0, [], 0
     for text in texts:
         block.append(text.as_py() or "")
         chars += len(block[-1])
         if chars >= BLOCK_CHARS:
-            yield block
-            block, chars = [], 0
+            yield first, block
+            first, block, chars = first + len(block), [], 0
     if block:
-        yield block
+        yield first, block
 
 
 def read_definition(path: str) -> str:
@@ -187,31 +188,25 @@ def read_definition(path: str) -> str:
         return file.read()
 
 
-def encode(text: Column, definition: str) -> Column:
-    """The token ids of whole texts as array<int>; a null or empty text has none.
+def tokenize(documents: DataFrame, definition: str) -> DataFrame:
+    """Token ids of whole texts: document (all columns but the text, as a struct), tokens, decoded, lossless.
 
-    Special tokens of the vocabulary that occur in a text are encoded as such; none are added.
+    ``decoded`` is the text made from the ids again, ``lossless`` whether it is the original. Special
+    tokens of the vocabulary that occur in a text are encoded as such; none are added. A null or
+    empty text has no tokens and decodes to the empty text. Rows keep their number and order.
     """
-    @F.arrow_udf("array<int>")
-    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def encode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = BytePairTokenizer(definition)
-        for texts in batches:
-            parts = []
-            for block in _blocks(texts):
-                flat, bounds = tokenizer.encode(block)
-                parts.append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(flat, pa.int32())))
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
-
-    return ids(text)
-
-
-def decode(ids: Column, definition: str) -> Column:
-    """The texts of arrays of token ids; null gives the empty text."""
-    @F.arrow_udf("string")
-    def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = BytePairTokenizer(definition)
-        for rows in batches:
-            yield pa.array(["" if row.values is None else tokenizer.decode(row.values.to_numpy().tolist()) for row in rows],
-                           pa.string())
-
-    return texts(ids)
+        for batch in batches:
+            for first, texts in _blocks(batch.column("text")):
+                ids, bounds = tokenizer.encode(texts)
+                decoded = [tokenizer.decode(ids[a:b].tolist()) for a, b in zip(bounds[:-1], bounds[1:])]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("document").slice(first, len(texts)),
+                     pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32())),
+                     pa.array(decoded, pa.string()), pa.array([a == b for a, b in zip(texts, decoded)], pa.bool_())],
+                    names=["document", "tokens", "decoded", "lossless"])
+
+    rows = documents.select(F.struct(*(c for c in documents.columns if c != "text")).alias("document"), "text")
+    kind = rows.schema["document"].dataType.simpleString()
+    return rows.mapInArrow(encode_blocks, f"document {kind}, tokens array<int>, decoded string, lossless boolean")

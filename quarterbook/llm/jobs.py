@@ -30,11 +30,11 @@ def token_ids(spark: SparkSession, folder: str, tokenizer: str | None = None) ->
     folder that the environment variable TOKENIZER_DIR names.
     """
     definition = bpe.read_definition(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    encoded = read_table(spark, folder, "documents").select("doc_id", bpe.encode(F.col("text"), definition).alias("ids"))
+    encoded = bpe.tokenize(read_table(spark, folder, "documents").select("doc_id", "text"), definition)
     return encoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("ids"), definition), 256).alias("decoded_sha256"))
+        "document.doc_id", F.size("tokens").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("tokens").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
