@@ -16,6 +16,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructType
 
 #: How byte-level vocabularies of this family split a text into words.
 WORD = regex.compile(
@@ -208,5 +209,6 @@ def tokenize(documents: DataFrame, definition: str) -> DataFrame:
                     names=["document", "tokens", "decoded", "lossless"])
 
     rows = documents.select(F.struct(*(c for c in documents.columns if c != "text")).alias("document"), "text")
-    kind = rows.schema["document"].dataType.simpleString()
-    return rows.mapInArrow(encode_blocks, f"document {kind}, tokens array<int>, decoded string, lossless boolean")
+    schema = StructType([rows.schema["document"]]).add("tokens", ArrayType(IntegerType())).add("decoded", StringType()).add(
+        "lossless", BooleanType())
+    return rows.mapInArrow(encode_blocks, schema)

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructType
 
 from quarterbook.llm.training import fit_logistic, held_out, labelled_sample, sigmoid
 from quarterbook.llm.words import Words, blocks, text_bytes
@@ -154,8 +155,10 @@ def with_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
                                              names=["document", "content", "metadata", "probability"])
 
     rows = documents.select(F.struct("*").alias("document"))
-    kind = rows.schema["document"].dataType.simpleString()
-    return rows.mapInArrow(judge, f"document {kind}, content double, metadata double, probability double")
+    schema = StructType([rows.schema["document"]])
+    for name in ("content", "metadata", "probability"):
+        schema.add(name, DoubleType())
+    return rows.mapInArrow(judge, schema)
 
 
 def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
