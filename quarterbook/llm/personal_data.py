@@ -55,7 +55,7 @@ def _seed_kind(value: Column) -> Column:
 
 def _candidate(c: Column) -> Column:
     before = F.regexp_extract(c["before"], r"(\S+\s+\S+)\s+$", 1)
-    return F.struct(c["start"], c["end"], F.lower(c["value"]).alias("value"), F.lower(before).alias("pattern"),
+    return F.struct(c["start"], c["end"], c["value"].alias("value"), F.lower(before).alias("pattern"),
                     _seed_kind(c["value"]).alias("kind"))
 
 
@@ -101,7 +101,7 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
         F.transform("candidate", _candidate).alias("candidates")), "personal-data")
 
     seen = scanned.select("text_key", F.explode("candidates").alias("c")).select("text_key", "c.*").filter("pattern != ''")
-    edges = seen.groupBy("pattern", "value").agg(F.max("kind").alias("kind"))
+    edges = seen.groupBy("pattern", F.lower("value").alias("value")).agg(F.max("kind").alias("kind"))
     patterns = trusted_patterns(edges).select("pattern", F.col("kind").alias("announced"))
     added = seen.filter(F.col("kind").isNull()).join(patterns, "pattern").groupBy("text_key").agg(F.array_sort(F.collect_set(
         F.struct(F.col("announced").alias("kind"), "start", "end", "value"))).alias("added"))

@@ -63,9 +63,13 @@ def not_random(token: Column, alphabet: str) -> Column:
     runs = _tail((F.abs(1 - 2 * changes / (n - 1)) - STRUCTURE["runs"]) * F.sqrt(n - 1))
 
     middle, variance = (k + 1) / 2, (k * k - 1) / 12
-    at = F.transform(F.split(token, ""), lambda c: F.instr(F.lit(alphabet), c) - F.lit(middle))
-    products = F.aggregate(F.transform(at, lambda x, i: x * F.coalesce(F.get(at, i + 1), F.lit(0.0))), F.lit(0.0),
-                           lambda total, x: total + x)
+    zero = F.lit(0.0)
+
+    def add_product(so_far: Column, c: Column) -> Column:
+        x = F.instr(F.lit(alphabet), c) - F.lit(middle)
+        return F.struct(x.alias("last"), (so_far["sum"] + so_far["last"] * x).alias("sum"))
+
+    products = F.aggregate(F.split(token, ""), F.struct(zero.alias("last"), zero.alias("sum")), add_product, lambda end: end["sum"])
     serial = _tail((F.abs(products / (n - 1) / variance) - STRUCTURE["serial"]) * F.sqrt(n - 1))
     return F.greatest(chi, runs, serial)
 
