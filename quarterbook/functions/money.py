@@ -11,7 +11,8 @@ AMOUNT_TYPE = "decimal(18,4)"
 STORED_AMOUNT_TYPE = "decimal(15,2)"
 
 # A plain number: optional minus, digits, optional '.' and digits.
-PLAIN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?$"
+# `\z` is the very end, where `$` would let a final line break pass.
+PLAIN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def is_plain_number(value: Column) -> Column:

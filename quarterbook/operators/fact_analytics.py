@@ -125,16 +125,6 @@ def boundary_period_pairs(expenses: DataFrame) -> DataFrame:
             .drop("_has_first", "_has_last"))
 
 
-BOUNDARY_PERIOD_PAIRS_SQL = """
-WITH b AS (SELECT min(period) AS f, max(period) AS l FROM wh_expenses),
-fi AS (SELECT registry_id, sum(amount) AS first_total FROM wh_expenses, b WHERE period = b.f GROUP BY 1),
-la AS (SELECT registry_id, sum(amount) AS last_total FROM wh_expenses, b WHERE period = b.l GROUP BY 1)
-SELECT fi.registry_id, CAST(first_total AS DECIMAL(25,2)) AS first_total,
-       CAST(last_total AS DECIMAL(25,2)) AS last_total
-FROM fi JOIN la USING (registry_id)
-"""
-
-
 def growth_all_operators(expenses: DataFrame, operators: DataFrame) -> DataFrame:
     """Percent growth from the first to the last period, per operator present in both.
 
@@ -149,15 +139,6 @@ def growth_all_operators(expenses: DataFrame, operators: DataFrame) -> DataFrame
                     F.round(growth, 2).cast("double").alias("growth_pct")))
 
 
-GROWTH_ALL_OPERATORS_SQL = f"""
-WITH p AS ({BOUNDARY_PERIOD_PAIRS_SQL})
-SELECT p.registry_id, o.legal_name, p.first_total, p.last_total,
-       CAST(round((p.last_total - p.first_total) * 100 / p.first_total, 2) AS DOUBLE) AS growth_pct
-FROM p JOIN wh_operators o USING (registry_id)
-WHERE p.first_total <> 0 AND p.last_total IS NOT NULL
-"""
-
-
 def growth_top5(expenses: DataFrame, operators: DataFrame, k: int = 5) -> DataFrame:
     """The k operators with the highest growth, ties by registry_id, ranked from 1."""
     growth = growth_all_operators(expenses, operators)
@@ -165,12 +146,6 @@ def growth_top5(expenses: DataFrame, operators: DataFrame, k: int = 5) -> DataFr
     return ranked.select("rank", "registry_id", "legal_name", "first_total", "last_total", "growth_pct")
 
 
-GROWTH_TOP5_SQL = f"""
-SELECT CAST(row_number() OVER (ORDER BY growth_pct DESC, registry_id) AS INTEGER) AS rank, *
-FROM ({GROWTH_ALL_OPERATORS_SQL}) g ORDER BY growth_pct DESC, registry_id LIMIT 5
-"""
-
-
 def _operator_totals(expenses: DataFrame) -> DataFrame:
     """Per operator: sum of amount and number of lines, before any join."""
     return (expenses.groupBy("registry_id")
@@ -492,15 +467,3 @@ def operator_growth_by_category(expenses: DataFrame, operators: DataFrame) -> Da
     growth = F.try_divide((F.col("last_total") - F.col("first_total")) * F.lit(100), F.col("first_total"))
     return per_cat.select("category", "operators", "first_total", "last_total",
                           F.when(F.col("first_total") != 0, F.round(growth, 2)).cast("double").alias("growth_pct"))
-
-
-OPERATOR_GROWTH_BY_CATEGORY_SQL = f"""
-WITH p AS ({BOUNDARY_PERIOD_PAIRS_SQL}),
-c AS (SELECT o.category, count(*) AS operators, CAST(sum(p.first_total) AS DECIMAL(25,2)) AS first_total,
-             CAST(sum(p.last_total) AS DECIMAL(25,2)) AS last_total
-      FROM p JOIN wh_operators o USING (registry_id) GROUP BY o.category)
-SELECT category, operators, first_total, last_total,
-       CASE WHEN first_total <> 0 THEN CAST(round((last_total - first_total) * 100 / first_total, 2) AS DOUBLE) END
-       AS growth_pct
-FROM c
-"""

@@ -194,22 +194,9 @@ def line_table(lines: DataFrame) -> DataFrame:
                         F.col("vl_saldo_final").alias("vl"))
 
 
-# Largest number of member ids passed to the line scan as a pushed-down IN filter.
-MAX_PUSHED_IDS = 10000
-
-
 def lines_of_members(lines: DataFrame, members: DataFrame) -> DataFrame:
-    """The lines of the given members (a micro-batch, or the files of new archives).
-
-    Such sets are usually small, so their ids (at most MAX_PUSHED_IDS, checked) go into the line
-    scan as an IN filter that Parquet row-group statistics can skip on, instead of reading the
-    whole line table for every batch. A larger set falls back to a semi-join.
-    """
-    ids = members.select("member_id").filter(F.col("member_id").isNotNull()).distinct()
-    few = ids.limit(MAX_PUSHED_IDS + 1).collect()
-    if len(few) <= MAX_PUSHED_IDS:
-        return lines.filter(F.col("member_id").isin([r[0] for r in few]))
-    return lines.join(ids, "member_id", "left_semi")
+    """The lines of the given members (a micro-batch, or the files of new archives)."""
+    return lines.join(members.select("member_id").distinct(), "member_id", "left_semi")
 
 
 def process_ledger_files(members: DataFrame, lines: DataFrame) -> DataFrame:
@@ -243,12 +230,52 @@ def restatement_conflicts(staged: DataFrame) -> DataFrame:
                            parse_period(F.col("period")).alias("period"))
              .filter(F.col("registry_id").isNotNull() & F.col("period").isNotNull()
                      & F.col("account").isNotNull()))
-    agg = keyed.groupBy("registry_id", "period", "account").agg(
+    # Two least and largest values tell cheaply which few keys are worth an exact count.
+    key = ["registry_id", "period", "account"]
+    differing = keyed.groupBy(*key).agg(
+        (F.min("member_id") != F.max("member_id")).alias("_files"), (F.min("amount") != F.max("amount")).alias("_amounts")
+    ).filter(F.col("_files") & F.col("_amounts")).select(*key)
+    return keyed.join(differing, key, "left_semi").groupBy(*key).agg(
         F.count_distinct("member_id").alias("members"),
         F.count_distinct("amount").alias("amounts"),
         F.min("amount").alias("min_amount"),
         F.max("amount").alias("max_amount"))
-    return agg.filter((F.col("members") >= 2) & (F.col("amounts") >= 2))
+
+
+RESTATED_TYPE = "decimal(28,4)"
+
+
+def restated_amount_delta(staged: DataFrame, members: DataFrame) -> DataFrame:
+    """Net change that correction files make to each operator's first filed quarter total.
+
+    Per account of an operator and quarter, the first and the last received file that lists it
+    count; rows repeated within a total count once, and lines without an account belong to both.
+    """
+    period = parse_period(F.col("period"))
+    received = members.groupBy("member_id").agg(F.min("received_at").alias("received_at"))
+    quarter = ["registry_id", "quarter_start"]
+    rows = (staged.filter(F.col("registry_id").isNotNull() & period.isNotNull())
+            .select("registry_id", F.trunc(period, "quarter").alias("quarter_start"), "account", "description",
+                    "amount", "period", "member_id")
+            .distinct().join(received, "member_id", "left"))
+    order = F.struct("received_at", "member_id")
+    named = F.coalesce(F.col("account"), F.lit("")) != ""
+    accounts = rows.filter(named).groupBy(*quarter, "account").agg(F.min(order).alias("first"), F.max(order).alias("last"))
+    placed = rows.join(accounts, [*quarter, "account"], "left").select(
+        *quarter, "account", "description", "amount", "period", named.alias("named"),
+        (~named | (F.col("first.member_id") == F.col("member_id"))).alias("in_first"),
+        (~named | (F.col("last.member_id") == F.col("member_id"))).alias("in_last"),
+        (named & (F.col("first.member_id") != F.col("last.member_id"))).alias("restated"))
+    once = placed.groupBy(*quarter, "account", "description", "amount", "period").agg(
+        *(F.bool_or(c).alias(c) for c in ("in_first", "in_last", "restated")))
+    per_account = once.groupBy(*quarter, "account").agg(
+        *(F.sum(F.when(F.col(c), F.col("amount"))).alias(c) for c in ("in_first", "in_last")), F.bool_or("restated").alias("restated"))
+    totals = per_account.groupBy(*quarter).agg(
+        *(F.coalesce(F.sum(c), F.lit(0)).cast(RESTATED_TYPE).alias(name)
+          for c, name in (("in_first", "first_total"), ("in_last", "restated_total"))),
+        F.count_if("restated").alias("restated_accounts"))
+    return totals.select(*quarter, "first_total", "restated_total",
+                         (F.col("restated_total") - F.col("first_total")).cast(RESTATED_TYPE).alias("delta"), "restated_accounts")
 
 
 # Reference SQL (DuckDB, views named as the source tables). The prefix tests are written as

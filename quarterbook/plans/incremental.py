@@ -17,24 +17,16 @@ from pyspark.sql import functions as F
 
 from ..operators import archives, ledger
 from ..session import new_run_dir
-from ..sources.tables import read_table
+from ..sources.tables import path_kind, read_table
 
 STAGED_COLUMNS = ["member_id", "line_no", "registry_id", "account", "description", "amount", "period"]
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception:
-        return False
-
-
 def refresh_new_archives(spark: SparkSession, base_dir: str, state_dir: str) -> DataFrame:
     """Stage the ledger files of archives neither held nor processed before; return this run's lines."""
     manifest_path, staged_path = f"{state_dir}/manifest", f"{state_dir}/staged"
     held = read_table(spark, base_dir, "held_archives").select("archive_path")
-    if _path_exists(spark, manifest_path):
+    if path_kind(spark, manifest_path):
         held = held.unionByName(spark.read.parquet(manifest_path).select("archive_path"))
     todo = archives.new_archives(read_table(spark, base_dir, "ledger_archives"), held)
     run_id = uuid.uuid4().hex[:12]
@@ -53,15 +45,18 @@ def refresh_new_archives(spark: SparkSession, base_dir: str, state_dir: str) ->
     (todo.select("archive_path", F.lit(processed_at).alias("processed_at"), F.lit(run_id).alias("run_id"))
      .write.mode("append").parquet(manifest_path))
 
-    if not _path_exists(spark, staged_path):
+    if not path_kind(spark, staged_path):
         return staged.select(*STAGED_COLUMNS).limit(0)
     return (spark.read.parquet(staged_path).join(todo, "archive_path", "left_semi")
             .select(*STAGED_COLUMNS))
 
 
-def incremental_quarter_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One refresh run against a fresh state folder: the lines of every archive not held."""
-    return refresh_new_archives(spark, base_dir, new_run_dir(spark, "incremental_quarter_refresh"))
+def incremental_quarter_refresh(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
+    """One refresh run: the lines of every archive neither held nor processed before.
+
+    Runs that share a ``state_dir`` go on from each other; without one, the run starts afresh.
+    """
+    return refresh_new_archives(spark, base_dir, state_dir or new_run_dir(spark, "incremental_quarter_refresh"))
 
 
 NEW_ARCHIVE_LINES_SQL = f"""

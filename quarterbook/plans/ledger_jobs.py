@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import ledger, registry, warehouse_load
+from ..operators import fact_analytics, ledger, registry, warehouse_load
 from ..session import new_run_dir
-from ..sources.files import replace_table, write_csv, write_parquet
+from ..sources.files import TableCheckError, publish_tables, require, write_csv, write_parquet
 from ..sources.tables import read_table
 
 
@@ -130,50 +130,68 @@ def restatement_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     return ledger.restatement_conflicts(staged_plan(spark, base_dir))
 
 
+def restated_amount_delta(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ledger.restated_amount_delta(staged_plan(spark, base_dir), _members(spark, base_dir))
+
+
 def unmatched_ledger_operators(spark: SparkSession, base_dir: str) -> DataFrame:
     return registry.unmatched_ledger_operators(consolidated_plan(spark, base_dir), _registry(spark, base_dir))
 
 
-def publish_summary(enriched: DataFrame, out_dir: str) -> DataFrame:
-    """Build the ranked summary, store it, and deliver it as CSV and as a gzip-compressed CSV."""
-    summary = write_parquet(warehouse_load.ranked_summary(warehouse_load.expense_summary(enriched)),
-                            f"{out_dir}/summary")
+def summary_table(enriched: DataFrame) -> DataFrame:
+    return warehouse_load.ranked_summary(warehouse_load.expense_summary(enriched))
+
+
+def export_summary(summary: DataFrame, out_dir: str) -> None:
+    """Deliver the ranked summary as CSV and as gzip-compressed CSV."""
     ordered = summary.orderBy("rank")
     write_csv(ordered, f"{out_dir}/export/summary_csv")
     write_csv(ordered, f"{out_dir}/export/summary_csv_gz", compression="gzip")
-    return summary
 
 
-def load_dimension(enriched: DataFrame, out_dir: str) -> DataFrame:
-    dim = warehouse_load.operator_dimension(enriched)
-    return replace_table(dim, f"{out_dir}/warehouse/operators", f"{out_dir}/staging/operators",
-                         warehouse_load.check_operator_dimension)
+def dimension_table(enriched: DataFrame) -> DataFrame:
+    """The operator dimension, after its checks."""
+    dimension = warehouse_load.operator_dimension(enriched)
+    require(warehouse_load.check_operator_dimension(dimension), "operator dimension")
+    return dimension
 
 
-def load_facts(enriched: DataFrame, dimension: DataFrame, out_dir: str) -> DataFrame:
-    """Check and store the facts partitioned by year, each file sorted by operator id.
+def fact_table(enriched: DataFrame, dimension: DataFrame) -> DataFrame:
+    """The expense facts, after their checks; nothing is written before those pass.
 
     The sort is local to each task (no shuffle) and lets lookups by registry_id skip Parquet row
     groups through their min/max statistics.
     """
-    facts = warehouse_load.expense_facts(enriched, dimension).sortWithinPartitions("year", "registry_id")
-    stored = replace_table(facts, f"{out_dir}/warehouse/expenses", f"{out_dir}/staging/expenses",
-                           warehouse_load.check_expense_facts, partition_by=["year"],
-                           check_only=("_had_amount",))
-    return stored.select(*warehouse_load.EXPENSE_COLUMNS)
+    facts = warehouse_load.expense_facts(enriched, dimension)
+    require(warehouse_load.check_expense_facts(facts), "expense facts")
+    return facts.select(*warehouse_load.EXPENSE_COLUMNS).sortWithinPartitions("year", "registry_id")
+
+
+def load_warehouse(enriched: DataFrame, out_dir: str, **more: DataFrame) -> dict[str, DataFrame]:
+    """Check, write and then switch to the dimension and the facts, with ``more`` tables beside them."""
+    dimension = dimension_table(enriched)
+    tables = {"operators": dimension, "expenses": fact_table(enriched, dimension), **more}
+    return publish_tables(f"{out_dir}/warehouse", tables, {"expenses": ["year"]}, check_keys)
+
+
+def check_keys(tables: dict[str, DataFrame]) -> None:
+    if not fact_analytics.integrity_check(tables["operators"], tables["expenses"]).isEmpty():
+        raise TableCheckError("warehouse keys do not hold")
 
 
 def aggregate_expense_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     out = new_run_dir(spark, "aggregate_expense_summary")
-    return publish_summary(enriched_lines(spark, base_dir, out), out)
+    summary = write_parquet(summary_table(enriched_lines(spark, base_dir, out)), f"{out}/summary")
+    export_summary(summary, out)
+    return summary
 
 
 def load_operator_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
     out = new_run_dir(spark, "load_operator_dimension")
-    return load_dimension(enriched_lines(spark, base_dir, out), out)
+    dimension = dimension_table(enriched_lines(spark, base_dir, out))
+    return publish_tables(f"{out}/warehouse", {"operators": dimension})["operators"]
 
 
 def load_expense_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     out = new_run_dir(spark, "load_expense_facts")
-    enriched = enriched_lines(spark, base_dir, out)
-    return load_facts(enriched, load_dimension(enriched, out), out)
+    return load_warehouse(enriched_lines(spark, base_dir, out), out)["expenses"]

@@ -2,8 +2,8 @@
 
 Stages run in the order that decides the answer: leaf accounts before the keyword filter,
 the money format before deduplication, the summary before the dimension and fact filters.
-Every stage is written once under the run folder and read back by the next, and the warehouse
-tables replace their previous versions only after their checks pass.
+The enriched lines are stored once for all tables. The three tables are written as one new version
+and come into use together, after their checks and the check of their keys have passed.
 """
 
 from __future__ import annotations
@@ -11,25 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import fact_analytics, registry
 from ..session import new_run_dir
-from ..sources.files import TableCheckError, write_parquet
-from .ledger_jobs import enriched_lines, load_dimension, load_facts, publish_summary
+from ..sources.files import published_path
+from .ledger_jobs import enriched_lines, export_summary, load_warehouse, summary_table
 
 
 def refresh_warehouse(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     """Run every stage into `out_dir` and return one row per warehouse table with its size."""
     enriched = enriched_lines(spark, base_dir, out_dir)
-    write_parquet(registry.validate_enriched_lines(enriched), f"{out_dir}/validated")
-    summary = publish_summary(enriched, out_dir)
-    operators = load_dimension(enriched, out_dir)
-    expenses = load_facts(enriched, operators, out_dir)
-    violations = fact_analytics.integrity_check(operators, expenses)
-    if not violations.isEmpty():
-        raise TableCheckError("warehouse keys do not hold after the load")
-    sizes = [("operators", operators, f"{out_dir}/warehouse/operators"),
-             ("expenses", expenses, f"{out_dir}/warehouse/expenses"),
-             ("summary", summary, f"{out_dir}/summary")]
+    tables = load_warehouse(enriched, out_dir, summary=summary_table(enriched))
+    export_summary(tables["summary"], out_dir)
+    sizes = [(name, df, published_path(spark, f"{out_dir}/warehouse", name)) for name, df in tables.items()]
     parts = [df.agg(F.count("*").alias("rows")).select(F.lit(name).alias("table"), "rows",
                                                        F.lit(path).alias("path"))
              for name, df, path in sizes]

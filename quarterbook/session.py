@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -38,13 +39,16 @@ def build_session(app_name: str = "quarterbook", master: str | None = None,
 def work_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables and streaming checkpoints.
 
-    Uses the cluster's ``spark.checkpoint.dir`` (or the context's checkpoint dir). Only when
-    neither is set, as in a local session, a private folder is created and registered.
+    Uses the cluster's ``spark.checkpoint.dir`` (or the context's checkpoint dir). Only a local
+    session without that setting gets a private folder; elsewhere executors could not see it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if not re.fullmatch(r"local(\[[^\]]*\])?", master):
+            raise RuntimeError(f"set spark.checkpoint.dir to a shared folder: tasks on {master} keep tables there")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quarterbook-"))
         root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,27 +16,53 @@ class TableCheckError(RuntimeError):
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None,
                   mode: str = "overwrite") -> DataFrame:
-    """Write a table and return it read back, which also cuts the lineage for later steps."""
+    """Write a table and return it read back, which also cuts the lineage for later steps.
+
+    The schema is given to the reader, so a table without rows reads back as an empty one.
+    """
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
 
+def require(problems: dict, what: str) -> None:
+    """Raise unless every count but ``rows`` is zero."""
+    found = {k: v for k, v in problems.items() if k != "rows" and v}
+    if found:
+        raise TableCheckError(f"{what} failed its checks: {found}")
 
-def replace_table(df: DataFrame, target: str, staging: str, check: Callable[[DataFrame], dict],
-                  partition_by: list[str] | None = None, check_only: tuple[str, ...] = ()) -> DataFrame:
-    """Compute into `staging`, check it, and only then replace `target` as a whole.
 
-    `check` returns counts; any non-zero count other than ``rows`` aborts before the target
-    is touched, so a failed load never leaves a half-written or emptied table. Columns named
-    in `check_only` serve the check and are not stored.
+def publish_tables(root: str, tables: dict[str, DataFrame], partition_by: dict[str, list[str]] | None = None,
+                   verify: Callable[[dict[str, DataFrame]], None] | None = None) -> dict[str, DataFrame]:
+    """Write tables once, as a new version under ``root``, and switch to them together.
+
+    Readers find the current version through ``published_table``. It changes only when every table
+    is written and ``verify`` has passed, so a failure at any point leaves the old tables in use.
     """
-    staged = write_parquet(df, staging, partition_by)
-    problems = {k: v for k, v in check(staged).items() if k != "rows" and v}
-    if problems:
-        raise TableCheckError(f"table for {target} failed its checks: {problems}")
-    return write_parquet(staged.drop(*check_only), target, partition_by)
+    version = uuid.uuid4().hex
+    written = {name: write_parquet(df, f"{root}/{version}/{name}", (partition_by or {}).get(name))
+               for name, df in tables.items()}
+    if verify:
+        verify(written)
+    spark = next(iter(tables.values())).sparkSession
+    spark.createDataFrame([(time.time_ns(), version)], PUBLISHED_SCHEMA).coalesce(1).write.mode("append").parquet(
+        f"{root}/published")
+    return written
+
+
+PUBLISHED_SCHEMA = "published_at long, version string"
+
+
+def published_path(spark: SparkSession, root: str, name: str) -> str:
+    """Folder of a table's current version."""
+    versions = spark.read.schema(PUBLISHED_SCHEMA).parquet(f"{root}/published")
+    return f"{root}/{versions.agg(F.max_by('version', 'published_at')).first()[0]}/{name}"
+
+
+def published_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    return spark.read.parquet(published_path(spark, root, name))
 
 
 def write_csv(df: DataFrame, path: str, compression: str | None = None) -> None:

@@ -38,13 +38,15 @@ SCAN_SCHEMA = T.StructType([
     T.StructField("fields", T.ArrayType(T.StringType())),  # for line rows
 ])
 
+# A batch leaves its task at so many rows or characters, whichever comes first.
 BATCH_ROWS = 20000
+BATCH_CHARS = 1 << 24
 
 
 def _task_functions():
     """Build the executor-side functions; everything they use is defined in this closure."""
-    import csv
     import io
+    import re
     import zipfile
 
     import pandas as pd
@@ -79,35 +81,53 @@ def _task_functions():
                 data = None
             yield info.filename, data
 
+    def lines_of(text):
+        """Lines that are not blank, one at a time; they end at LF or CRLF."""
+        start = 0
+        while start <= len(text):
+            end = text.find("\n", start)
+            end = len(text) if end < 0 else end
+            line = text[start:end].removesuffix("\r")
+            if line.strip():
+                yield line
+            start = end + 1
+
+    quoted = {sep: re.compile(rf'"((?:[^"]|"")*+)(?:"([^{sep}]*)|$)|([^{sep}]*)', re.S) for sep in ";,"}
+
+    def fields_of(line, sep):
+        """The fields of one line; a quote left open ends with its line."""
+        if '"' not in line:
+            return line.split(sep)
+        fields, at = [], 0
+        while True:
+            m = quoted[sep].match(line, at)
+            fields.append(m[3] if m[1] is None else m[1].replace('""', '"') + (m[2] or ""))
+            at = m.end() + 1
+            if at > len(line):
+                return fields
+
     def split(text):
-        """(header, [(line_no, fields)]) or None when the text holds no table."""
-        lines = [ln[:-1] if ln.endswith("\r") else ln for ln in text.split("\n")]
-        lines = [ln for ln in lines if ln.strip() != ""]
-        if not lines:
-            return None
-        header = None
-        for sep in (";", ","):
-            parsed = next(csv.reader([lines[0]], delimiter=sep, quotechar='"'))
-            if len(parsed) > 1:
-                header = parsed
-                break
-        if header is None:
+        """(header, rows as (line_no, fields)) or None when the text holds no table."""
+        lines = lines_of(text)
+        first = next(lines, "")
+        sep = next((s for s in ";," if len(fields_of(first, s)) > 1), None)
+        if sep is None:
             return None
-        width = len(header)
-        rows = []
-        for no, fields in enumerate(csv.reader(lines[1:], delimiter=sep, quotechar='"'), start=2):
-            if len(fields) > width:
-                continue
-            values = [f if f != "" else None for f in fields]
-            values.extend([None] * (width - len(values)))
-            rows.append((no, values))
-        return header, rows
+        header = fields_of(first, sep)
+
+        def rows():
+            for no, line in enumerate(lines, start=2):
+                fields = fields_of(line, sep)
+                if len(fields) <= len(header):
+                    yield no, [f or None for f in fields] + [None] * (len(header) - len(fields))
+
+        return header, rows()
 
     def frame(rows, columns):
         return pd.DataFrame(rows, columns=columns)
 
     def decode_batches(batches):
-        out = []
+        out, chars = [], 0
         for batch in batches:
             for blob_id, content in zip(batch["blob_id"], batch["content"]):
                 archive = open_archive(bytes(content))
@@ -116,16 +136,17 @@ def _task_functions():
                 for name, data in members(archive):
                     if is_table_member(name) and data is not None:
                         out.append((int(blob_id), name, decode(data)))
-                        if len(out) >= 64:
+                        chars += len(out[-1][2])
+                        if chars >= BATCH_CHARS:
                             yield frame(out, ["blob_id", "member_name", "text"])
-                            out = []
+                            out, chars = [], 0
         if out:
             yield frame(out, ["blob_id", "member_name", "text"])
 
     scan_cols = [f.name for f in SCAN_SCHEMA.fields]
 
     def scan_batches(batches):
-        out = []
+        out, chars = [], 0
         for batch in batches:
             for blob_id, path, content in zip(batch["blob_id"], batch["path"], batch["content"]):
                 blob_id = int(blob_id)
@@ -149,9 +170,10 @@ def _task_functions():
                     out.append((blob_id, path, name, "member", PARSED, 1, header, None))
                     for no, fields in rows:
                         out.append((blob_id, path, name, "line", None, no, None, fields))
-                        if len(out) >= BATCH_ROWS:
+                        chars += sum(len(f) for f in fields if f)
+                        if len(out) >= BATCH_ROWS or chars >= BATCH_CHARS:
                             yield frame(out, scan_cols)
-                            out = []
+                            out, chars = [], 0
         if out:
             yield frame(out, scan_cols)
 

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ..sources.tables import path_kind
+
 
-def stream_source(folder: str, name: str) -> tuple[str, str]:
+def stream_source(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
     """(directory, file pattern) holding the arriving files of table `name` in `folder`.
 
     A table stored as a directory (``name.parquet/`` with part files, the usual layout on a
@@ -16,22 +16,18 @@ def stream_source(folder: str, name: str) -> tuple[str, str]:
     folder's files named ``name*.parquet``.
     """
     table_dir = f"{folder.rstrip('/')}/{name}.parquet"
-    local = "://" not in table_dir or table_dir.startswith("file:")
-    plain = table_dir.split(":", 1)[-1] if table_dir.startswith("file:") else table_dir
-    if local and not os.path.isdir(plain):
-        return folder, f"{name}*.parquet"
-    return table_dir, "*.parquet"
+    return (table_dir, "*.parquet") if path_kind(spark, table_dir) == "folder" else (folder, f"{name}*.parquet")
 
 
 def source_schema(spark: SparkSession, folder: str, name: str):
-    directory, pattern = stream_source(folder, name)
+    directory, pattern = stream_source(spark, folder, name)
     return spark.read.option("pathGlobFilter", pattern).parquet(directory).schema
 
 
 def landing_stream(spark: SparkSession, folder: str, name: str, schema=None,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of table `name` that appear in `folder` (see `stream_source`)."""
-    directory, pattern = stream_source(folder, name)
+    directory, pattern = stream_source(spark, folder, name)
     schema = schema or source_schema(spark, folder, name)
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
@@ -50,10 +46,9 @@ def write_batch(df: DataFrame, out_dir: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, out_dir: str, schema) -> DataFrame:
     """All rows written by the batches so far (empty with the schema when none yet)."""
-    try:
-        return spark.read.schema(schema).parquet(out_dir).select(*schema.fieldNames())
-    except Exception:
+    if path_kind(spark, out_dir) is None:
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(out_dir).select(*schema.fieldNames())
 
 
 def run_until_caught_up(query: StreamingQuery) -> StreamingQuery:

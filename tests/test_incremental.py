@@ -26,14 +26,3 @@ def test_restart_after_stop_before_manifest(spark, data_root, scratch):
     again = rows(incremental.refresh_new_archives(spark, base, f"{scratch}/b"))
     assert_same(again, done)
     assert_same(rows(spark.read.parquet(f"{scratch}/b/staged").drop("archive_path")), done)
-
-
-def test_member_line_lookup_same_with_filter_or_join(spark, data_root, monkeypatch):
-    from quarterbook.operators import ledger
-    base = f"{data_root}/sf0.01"
-    lines = spark.read.parquet(f"{base}/ledger_lines.parquet")
-    members = spark.read.parquet(f"{base}/ledger_members.parquet").filter("member_id % 3 = 0")
-    pushed = rows(ledger.lines_of_members(lines, members))
-    monkeypatch.setattr(ledger, "MAX_PUSHED_IDS", 2)
-    joined = rows(ledger.lines_of_members(lines, members))
-    assert pushed and sorted(pushed, key=str) == sorted(joined, key=str)

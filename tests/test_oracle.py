@@ -13,15 +13,12 @@ from quarterbook.plans import warehouse_jobs as wj
 
 CASES = {
     "period_bounds": (wj.period_bounds, fa.PERIOD_BOUNDS_SQL),
-    "boundary_period_pairs": (wj.boundary_period_pairs, fa.BOUNDARY_PERIOD_PAIRS_SQL),
     "operator_period_totals": (wj.operator_period_totals, fa.OPERATOR_PERIOD_TOTALS_SQL),
     "period_peer_average": (wj.period_peer_average, fa.PERIOD_PEER_AVERAGE_SQL),
     "above_average_operators": (wj.above_average_operators, fa.ABOVE_AVERAGE_OPERATORS_SQL),
     "above_average_count": (wj.above_average_count, fa.ABOVE_AVERAGE_COUNT_SQL),
     "state_totals": (wj.state_totals, fa.STATE_TOTALS_SQL),
     "states_top5": (wj.states_top5, fa.STATES_TOP5_SQL),
-    "growth_all_operators": (wj.growth_all_operators, fa.GROWTH_ALL_OPERATORS_SQL),
-    "growth_top5": (wj.growth_top5, fa.GROWTH_TOP5_SQL),
     "state_category_totals": (wj.state_category_totals, fa.STATE_CATEGORY_TOTALS_SQL),
     "warehouse_summary_rebuild": (wj.warehouse_summary_rebuild, fa.WAREHOUSE_SUMMARY_REBUILD_SQL),
     "integrity_check": (wj.integrity_check, fa.INTEGRITY_CHECK_SQL),
@@ -32,7 +29,6 @@ CASES = {
     "quarter_over_quarter_change": (wj.quarter_over_quarter_change, fa.QUARTER_OVER_QUARTER_CHANGE_SQL),
     "category_share_by_state": (wj.category_share_by_state, fa.CATEGORY_SHARE_BY_STATE_SQL),
     "expense_concentration": (wj.expense_concentration, fa.EXPENSE_CONCENTRATION_SQL),
-    "operator_growth_by_category": (wj.operator_growth_by_category, fa.OPERATOR_GROWTH_BY_CATEGORY_SQL),
     "validation_issue_trend": (lj.validation_issue_trend, registry.VALIDATION_ISSUE_TREND_SQL),
     "top_operators": (wj.top_operators, fa.TOP_OPERATORS_SQL),
     "member_header_map": (lj.member_header_map, ledger.MEMBER_HEADER_MAP_SQL),

@@ -35,21 +35,25 @@ def test_ledger_stream_restart_equals_batch(spark, data_root, scratch):
     members = pq.read_table(f"{base}/ledger_members.parquet")
     files = land(members, f"{scratch}/landing", "ledger_members", 4, order_by="received_at")
     lines = read_table(spark, base, "ledger_lines")
+    landed = f"{scratch}/lines/ledger_lines.parquet"  # each part of the lines lands just before its members
+    cutoff = files[1][1]["member_id"].to_pylist() + files[0][1]["member_id"].to_pylist()
+    lines.filter(lines["member_id"].isin(cutoff)).write.parquet(landed)
     out, ck = f"{scratch}/out", f"{scratch}/ck"
     for path, part in files[:2]:
         pq.write_table(part, path)
     ledger_stream.run_until_caught_up(
-        ledger_stream.start_ledger_ingest(spark, f"{scratch}/landing", lines, out, ck, max_files_per_trigger=1))
+        ledger_stream.start_ledger_ingest(spark, f"{scratch}/landing", f"{scratch}/lines", out, ck, max_files_per_trigger=1))
     first = ledger_stream.staged_so_far(spark, out).count()
+    lines.filter(~lines["member_id"].isin(cutoff)).write.mode("append").parquet(landed)
     for path, part in files[2:]:
         pq.write_table(part, path)
     ledger_stream.run_until_caught_up(
-        ledger_stream.start_ledger_ingest(spark, f"{scratch}/landing", lines, out, ck))
+        ledger_stream.start_ledger_ingest(spark, f"{scratch}/landing", f"{scratch}/lines", out, ck))
     got = rows(ledger_stream.staged_so_far(spark, out))
     assert 0 < first < len(got)
     assert_same(got, rows(lj.process_ledger_files(spark, base)))
     ledger_stream.run_until_caught_up(
-        ledger_stream.start_ledger_ingest(spark, f"{scratch}/landing", lines, out, ck))
+        ledger_stream.start_ledger_ingest(spark, f"{scratch}/landing", f"{scratch}/lines", out, ck))
     assert len(rows(ledger_stream.staged_so_far(spark, out))) == len(got)
 
 
