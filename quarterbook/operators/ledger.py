@@ -17,6 +17,7 @@ from ..functions.keys import operator_id
 from ..functions.money import AMOUNT_TYPE, is_plain_number, ledger_amount
 from ..functions.text import (EXPENSE_KEYWORDS, has_table_extension, names_expense,
                               normalize_header_field, strip_ws)
+from ..sources.files import stored
 
 # Header names of the ledger columns, as found after normalisation.
 PERIOD_HEADERS = ("DATA", "DT_FIM_EXERCICIO")
@@ -82,14 +83,13 @@ def _proper_prefixes(codes: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def parent_codes(codes: DataFrame, keys: list[str]) -> DataFrame:
-    """Codes that are a proper prefix of another code of the same file (distinct).
+    """Codes of a file that are a proper prefix of another of its codes.
 
-    The table grows with the number of files, and the planner's size estimate does not count
-    the prefix expansion, so joins against it are pinned to a shuffled hash join: each task
-    builds only its partition of the codes, and no copy is ever collected for a broadcast.
+    The table is written and read back: the planner then knows its real size, which an estimate
+    through the prefix expansion misses, and joins against it are planned for that size.
     """
-    return (_proper_prefixes(codes, keys).select(*keys, F.col("prefix").alias("account"))
-            .distinct().hint("shuffle_hash"))
+    prefixes = _proper_prefixes(codes, keys).select(*keys, F.col("prefix").alias("account")).distinct()
+    return stored(prefixes.join(codes, [*keys, "account"], "left_semi"), "parent-codes")
 
 
 def leaf_codes(codes: DataFrame, keys: list[str]) -> DataFrame:
@@ -130,14 +130,18 @@ def expense_filter(lines: DataFrame, keywords=EXPENSE_KEYWORDS) -> DataFrame:
 
 
 def file_money_format(lines: DataFrame, keys: list[str], value: str = "vl") -> DataFrame:
-    """Per file: whether every non-null balance is a plain number (then numbers pass as written)."""
+    """Per file: whether every non-null balance is a plain number (then numbers pass as written).
+
+    Lines are joined to this small table, so callers write it first: known to be small, it is
+    broadcast, and the lines are not shuffled for it.
+    """
     return lines.groupBy(*keys).agg(F.bool_and(is_plain_number(F.col(value))).alias("_plain"))
 
 
 def amount_normalize(lines: DataFrame) -> DataFrame:
     """Every line's closing balance read as money by its member's format."""
     src = lines.select("member_id", "line_no", "vl_saldo_final")
-    fmt = file_money_format(src, ["member_id"], "vl_saldo_final")
+    fmt = stored(file_money_format(src, ["member_id"], "vl_saldo_final"), "money-formats")
     return (src.join(fmt, "member_id", "left")
             .select("member_id", "line_no", "vl_saldo_final",
                     ledger_amount(F.col("vl_saldo_final"), F.col("_plain")).alias("amount")))
@@ -162,7 +166,7 @@ def stage_lines(lines: DataFrame, files: DataFrame, keys: list[str],
     parents = parent_codes(file_codes(lines, keys, keep_empty=True), keys)
     fmt = file_money_format(lines, keys)
     period_ok = F.col("has_period_column") | F.col("path_period").isNotNull()
-    info = files.filter(period_ok).join(fmt, keys, "left")
+    info = stored(files.filter(period_ok).join(fmt, keys, "left"), "ledger-files")
     kept = (lines.filter(names_expense(F.col("descricao"), keywords))
             .join(info, keys, "inner")
             .withColumn("account", strip_ws(F.col("account_raw")))

@@ -9,6 +9,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import new_run_dir
+
 
 class TableCheckError(RuntimeError):
     """A computed table failed its checks, so the stored table was left as it was."""
@@ -27,6 +29,11 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Keep an intermediate table in the shared work folder and go on from it."""
+    return write_parquet(df, new_run_dir(df.sparkSession, label))
+
+
 def require(problems: dict, what: str) -> None:
     """Raise unless every count but ``rows`` is zero."""
     found = {k: v for k, v in problems.items() if k != "rows" and v}

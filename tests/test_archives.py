@@ -204,3 +204,22 @@ def test_member_with_bad_crc_is_reported_and_skipped(spark):
     report = {(r.member_name, r.status, r.staged_rows)
               for r in archive_ingest.ingest_report(scan, archive_ingest.stage_archives(scan)).collect()}
     assert report == {("a.csv", "loaded", 1), ("b.csv", "unreadable_member", 0)}
+
+
+def test_odd_rows_of_one_member_never_stop_the_others(spark):
+    import io
+    import zipfile
+
+    def blob(text):
+        out = io.BytesIO()
+        with zipfile.ZipFile(out, "w") as archive:
+            archive.writestr("a.csv", text)
+        return bytearray(out.getvalue())
+
+    # Deliberately corrupted rows: a lone carriage return, an open quote, and a very long field.
+    odd = 'A;B\r\nx\ry;1\r\n"open;2\r\n"say ""hi""";3\n' + "z" * 200_000 + ";4\n"
+    blobs = spark.createDataFrame([(1, "p", blob(odd)), (2, "p", blob("A;B\n5;6\n"))], "blob_id long, path string, content binary")
+    scan = zip_archives.scan_archives(blobs)
+    lines = sorted((r.blob_id, r.line_no, r.fields) for r in scan.filter("kind = 'line'").collect())
+    assert lines == [(1, 2, ["x\ry", "1"]), (1, 3, ["open;2", None]), (1, 4, ['say "hi"', "3"]), (1, 5, ["z" * 200_000, "4"]), (2, 2, ["5", "6"])]
+    assert scan.filter("kind = 'member' and status = 'parsed'").count() == 2

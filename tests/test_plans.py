@@ -1,6 +1,8 @@
 """Plan shape: no Cartesian products or nested-loop joins, no Python outside the archive scan,
 and filters reach the Parquet scan."""
 
+import re
+
 import pytest
 
 from quarterbook.plans import ledger_jobs as lj
@@ -52,3 +54,15 @@ def test_history_filter_is_pushed_to_the_scan(spark, data_root):
 def test_column_pruning_reaches_the_scan(spark, data_root):
     plan = plan_text(wj.operator_period_totals(spark, f"{data_root}/sf0.01"))
     assert "ReadSchema: struct<registry_id:bigint,period:date,amount:decimal(15,2)>" in plan
+
+
+@pytest.mark.parametrize("name", ["amount_normalize", "staged_plan"])
+def test_lines_are_not_shuffled_for_facts_about_their_file(spark, data_root, name):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "300k")
+    try:
+        plan = plan_text(getattr(lj, name)(spark, f"{data_root}/sf0.1"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin [member_id" in plan and "shuffle_hash" not in plan
+    assert not re.search(r"hashpartitioning\(member_id#\d+L?, \d+\)", plan)
