@@ -15,41 +15,38 @@ from quarterbook.sources.files import (TableCheckError, publish_tables, publishe
                                        read_stage_csv, require, write_csv)
 
 
-def test_registry_csv_aliases_and_latin1(spark, scratch):
-    text = ('"Registro_ANS";CNPJ;Razão Social;Modalidade;UF\n'
-            "000123;11222333000181;Alfa Saúde;Cooperativa;SP\n"
-            "456;;Beta;;\n")
-    path = f"{scratch}/reg.csv"
-    with open(path, "w", encoding="latin-1") as fh:
-        fh.write(text)
-    df = read_registry_csv(spark, path, encoding="ISO-8859-1")
-    assert set(["registro_ans", "cnpj", "razao_social", "modalidade", "uf"]) <= set(df.columns)
-    rows = sorted(tuple(r) for r in df.select("registro_ans", "cnpj", "razao_social").collect())
-    assert rows == [("000123", "11222333000181", "Alfa Saúde"), ("456", None, "Beta")]
+def test_registry_files_in_two_encodings(spark, scratch):
+    with open(f"{scratch}/a.csv", "w", encoding="latin-1") as fh:
+        fh.write('"Registro_ANS"; CNPJ ;Razão Social;Modalidade;UF;Other\n'
+                 "000123;11222333000181;Alfa Saúde;Cooperativa;SP;x\n456;;Beta\n1;2;3;4;5;6;7\n")
+    with open(f"{scratch}/b.csv", "w", encoding="utf-8") as fh:
+        fh.write('UF;REGISTRO_OPERADORA;Razao_Social\nRJ;789;"Gama ""é"";\nSaúde"\n')
+    df = read_registry_csv(spark, scratch)
+    want = [("000123", "11222333000181", "Alfa Saúde", "Cooperativa", "SP"), ("456", None, "Beta", None, None),
+            ("789", None, 'Gama "é";\nSaúde', None, "RJ")]
+    assert sorted(map(tuple, df.collect()), key=str) == want
+    assert df.select("state").count() == df.count() == 3
 
 
 def test_empty_registry_csv_is_an_error(spark, scratch):
-    path = f"{scratch}/empty.csv"
-    with open(path, "w") as fh:
+    with open(f"{scratch}/empty.csv", "w") as fh:
         fh.write("REGISTRO_OPERADORA;CNPJ\n")
     with pytest.raises(ValueError):
-        read_registry_csv(spark, path)
-
-
-def test_stage_csv_round_trip_and_exclusion(spark, scratch):
-    schema = "registry_id bigint, account string, description string, amount decimal(18,4), period string"
-    df = spark.createDataFrame([(1, "41", 'Despesa "x", y', Decimal("1.5"), "2024-01-01"),
-                                (2, "42", None, None, None)], schema)
-    write_csv(df, f"{scratch}/stage/part_a")
-    write_csv(df.limit(1), f"{scratch}/stage/consolidado")
-    back = read_stage_csv(spark, [f"{scratch}/stage/part_a", f"{scratch}/stage/consolidado"], df.schema,
-                          exclude_name=None)
-    assert back.count() == 3
-    kept = read_stage_csv(spark, [f"{scratch}/stage/part_a", f"{scratch}/stage/consolidado"], df.schema,
-                          exclude_name="consolidado")
-    assert kept.count() == 2
-    only = read_stage_csv(spark, f"{scratch}/stage/part_a", df.schema)
-    assert sorted(tuple(r) for r in only.collect()) == sorted(tuple(r) for r in df.collect())
+        read_registry_csv(spark, scratch)
+
+
+def test_stage_files_leave_out_consolidated_and_unreadable_ones(spark, scratch):
+    import os
+    folder = f"{scratch}/consolidado_in_parent"
+    os.mkdir(folder)
+    files = {"a.csv": 'Conta,RegistroANS,ValorDespesas,Trimestre,Descricao\n41,7,1.5,2024-01-01,"Despesa ""x"", y"\n'.encode(),
+             "b.csv": b"RegistroANS,Conta\n8,\n", "old_consolidado.csv": b"RegistroANS,Conta\n9,1\n",
+             "bad.csv": "RegistroANS,Conta\n9,é\n".encode("latin-1")}
+    for name, content in files.items():
+        with open(f"{folder}/{name}", "wb") as fh:
+            fh.write(content)
+    rows = sorted(map(tuple, read_stage_csv(spark, folder).collect()))
+    assert rows == [(7, "41", 'Despesa "x", y', Decimal("1.5000"), "2024-01-01"), (8, None, None, None, None)]
 
 
 def test_compressed_export_replaces_previous(spark, scratch):
