@@ -476,3 +476,26 @@ def operator_growth_by_category(expenses: DataFrame, operators: DataFrame) -> Da
     growth = F.try_divide((F.col("last_total") - F.col("first_total")) * F.lit(100), F.col("first_total"))
     return per_cat.select("category", "operators", "first_total", "last_total",
                           F.when(F.col("first_total") != 0, F.round(growth, 2)).cast("double").alias("growth_pct"))
+
+
+def account_drilldown(expenses: DataFrame) -> DataFrame:
+    """Yearly expenses at every level of the account tree, from '' (all lines) to single accounts.
+
+    Lines are summed up per account and operator before each account is spread over its prefixes.
+    """
+    sums = expenses.groupBy("year", "account", "registry_id").agg(F.sum("amount").alias("_total"), F.count("*").alias("_lines"))
+    levels = F.sequence(F.lit(0), F.coalesce(F.length("account"), F.lit(0)))
+    spread = sums.select("year", "registry_id", "_total", "_lines", "account", F.explode(levels).alias("level"))
+    prefix = F.when(F.col("level") == 0, "").otherwise(F.substring("account", F.lit(1), F.col("level")))
+    per_operator = spread.groupBy("year", prefix.alias("prefix"), "level", "registry_id").agg(
+        F.sum("_total").alias("_total"), F.sum("_lines").alias("_lines"))
+    return per_operator.groupBy("year", "prefix", "level").agg(
+        F.sum("_total").cast(TOTAL_TYPE).alias("total"), F.sum("_lines").alias("lines"), F.count("registry_id").alias("operators"))
+
+
+ACCOUNT_DRILLDOWN_SQL = """
+SELECT year, left(account_text, CAST(level AS INTEGER)) AS prefix, CAST(level AS INTEGER) AS level,
+       CAST(sum(amount) AS DECIMAL(25,2)) AS total, count(*) AS lines, count(DISTINCT registry_id) AS operators
+FROM (SELECT *, coalesce(account, '') AS account_text, unnest(range(0, length(coalesce(account, '')) + 1)) AS level FROM wh_expenses) e
+GROUP BY 1, 2, 3
+"""

@@ -75,6 +75,21 @@ def check_operator_dimension(dim: DataFrame) -> dict:
     return row.asDict()
 
 
+def dimension_changes(stored: DataFrame, new: DataFrame, expenses: DataFrame) -> DataFrame:
+    """Operators that a refresh would add, remove or change, with their number of stored lines."""
+    columns = ["tax_id", "legal_name", "category", "state"]
+    old_rows, new_rows = (df.select("registry_id", F.struct(*columns).alias(name)) for df, name in ((stored, "old"), (new, "new")))
+    both = old_rows.join(new_rows, "registry_id", "full")
+    differing = F.filter(F.array(*(F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), c) for c in columns)),
+                         lambda c: c.isNotNull())
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").when(F.size(differing) > 0, "changed")
+    found = both.select("registry_id", change.alias("change"), F.when(change == "changed", differing).otherwise(
+        F.array().cast("array<string>")).alias("changed_columns")).filter(F.col("change").isNotNull())
+    lines = expenses.groupBy("registry_id").agg(F.count("*").alias("stored_lines"))
+    return found.join(lines, "registry_id", "left").select(
+        "registry_id", "change", "changed_columns", F.coalesce("stored_lines", F.lit(0)).alias("stored_lines"))
+
+
 def expense_facts(enriched: DataFrame, dimension: DataFrame) -> DataFrame:
     """Enriched lines of operators in the dimension, amounts rounded to the stored precision.
 

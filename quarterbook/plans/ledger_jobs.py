@@ -195,3 +195,10 @@ def load_operator_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
 def load_expense_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     out = new_run_dir(spark, "load_expense_facts")
     return load_warehouse(enriched_lines(spark, base_dir, out), out)["expenses"]
+
+
+def operator_refresh_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What a full refresh would change in the stored operator dimension."""
+    return warehouse_load.dimension_changes(
+        read_table(spark, base_dir, "wh_operators"), warehouse_load.operator_dimension(enriched_plan(spark, base_dir)),
+        read_table(spark, base_dir, "wh_expenses"))

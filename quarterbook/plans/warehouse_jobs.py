@@ -155,3 +155,7 @@ def operator_expense_history(spark: SparkSession, base_dir: str, tax_id: str | N
         tax_id = tax_id_of(spark, base_dir, FEATURED_REGISTRY_ID)
     return lookup.operator_expense_history(_operators(spark, base_dir), _expenses(spark, base_dir),
                                            tax_id or "")
+
+
+def account_drilldown(spark: SparkSession, base_dir: str) -> DataFrame:
+    return fa.account_drilldown(_expenses(spark, base_dir))

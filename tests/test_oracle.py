@@ -12,6 +12,7 @@ from quarterbook.plans import ledger_jobs as lj
 from quarterbook.plans import warehouse_jobs as wj
 
 CASES = {
+    "account_drilldown": (wj.account_drilldown, fa.ACCOUNT_DRILLDOWN_SQL),
     "period_bounds": (wj.period_bounds, fa.PERIOD_BOUNDS_SQL),
     "operator_period_totals": (wj.operator_period_totals, fa.OPERATOR_PERIOD_TOTALS_SQL),
     "period_peer_average": (wj.period_peer_average, fa.PERIOD_PEER_AVERAGE_SQL),

@@ -7,7 +7,7 @@ import pytest
 
 from quarterbook.functions.money import is_plain_number, ledger_amount
 from quarterbook.operators import fact_analytics as fa
-from quarterbook.operators import ledger
+from quarterbook.operators import ledger, warehouse_load
 
 Q1, Q2, Q3 = dt.date(2024, 1, 1), dt.date(2024, 4, 1), dt.date(2024, 7, 1)
 
@@ -80,3 +80,11 @@ def test_a_line_break_after_a_number_makes_the_file_not_plain(spark):
     plain = is_plain_number(values["v"])
     assert [tuple(r) for r in values.select(plain, ledger_amount(values["v"], plain)).collect()] == [
         (False, Decimal("123456.0000")), (True, Decimal("1234.5600"))]
+
+
+def test_refresh_changes_name_what_differs(spark, facts, operators):
+    assert warehouse_load.dimension_changes(operators, operators, facts).isEmpty()
+    new = spark.createDataFrame([(1, "1", "op1", "Z", None), (7, "7", "op7", "A", "SP")], operators.schema).unionByName(
+        operators.filter("registry_id between 2 and 5"))
+    rows = sorted(map(tuple, warehouse_load.dimension_changes(operators, new, facts).collect()))
+    assert rows == [(1, "changed", ["category", "state"], 5), (6, "removed", [], 2), (7, "added", [], 0)]
