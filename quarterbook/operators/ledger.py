@@ -234,7 +234,7 @@ def restatement_conflicts(staged: DataFrame) -> DataFrame:
                            parse_period(F.col("period")).alias("period"))
              .filter(F.col("registry_id").isNotNull() & F.col("period").isNotNull()
                      & F.col("account").isNotNull()))
-    # Two least and largest values tell cheaply which few keys are worth an exact count.
+    # Minimum and maximum tell cheaply which few keys need exact counts.
     key = ["registry_id", "period", "account"]
     differing = keyed.groupBy(*key).agg(
         (F.min("member_id") != F.max("member_id")).alias("_files"), (F.min("amount") != F.max("amount")).alias("_amounts")
