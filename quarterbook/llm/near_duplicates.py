@@ -4,6 +4,10 @@ A text's set is its runs of five words. The forest has many tries, each over its
 values; sorting a trie puts similar texts next to each other. Texts that share a prefix are
 candidates, and the prefix is shortened until pairs at the least similarity are found with the
 target recall. Candidates are verified on the whole sets, and verified links make the classes.
+
+Neighbours in the sorted tries are verified first, which joins most of a class with few pairs. Only
+where a prefix is still shared by different classes are the texts of one compared with those of the
+others. Within a class the links are then counted block by block, without listing the pairs.
 """
 
 from __future__ import annotations
@@ -13,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterbook.llm.storage import bitmap, in_bitmap, stored, text_key, whole_text
@@ -22,6 +26,11 @@ from quarterbook.llm.words import Words, blocks, mixed, shingles, text_bytes
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 TREES, DEPTH, RECALL = 24, 8, 0.999
+#: Texts of different classes are verified when so many of their MinHash values agree: 3.5 standard
+#: deviations below what is expected at the least similarity.
+DEVIATIONS = 3.5
+#: Texts, and word runs, that a block of a large group holds at most on average.
+BLOCK_TEXTS, BLOCK_RUNS = 512, 1 << 20
 
 _FACTORS = np.random.default_rng(11).integers(0, 1 << 31, (TREES, DEPTH), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
@@ -60,9 +69,10 @@ def set_keys(runs: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 
 def forest_rows(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
-    """Per text the key of its set and its place in every trie: the matched prefix and what follows it."""
+    """Per text the key of its set, its place in every trie (the matched prefix and what follows it),
+    and a sketch with one byte of each MinHash value."""
     for batch in batches:
-        keys, nodes, rests = [], [], []
+        keys, nodes, rests, sketches = [], [], [], []
         for _, _, data, offsets in blocks(*text_bytes(batch.column(1))):
             runs, bounds = shingle_sets(data, offsets)
             low = (runs >> np.uint64(32)).astype(np.uint32)
@@ -77,13 +87,15 @@ def forest_rows(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.Re
             keys.append(set_keys(runs, bounds))
             nodes.append(node.ravel())
             rests.append(rest.ravel())
+            sketches += [row.tobytes() for row in values.astype(np.uint8).reshape(len(values), -1)]
         if keys:
             places = pa.StructArray.from_arrays([pa.array(np.concatenate(x).view(np.int64)) for x in (nodes, rests)],
                                                 names=["node", "rest"])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.concat_arrays(keys),
-                 pa.ListArray.from_arrays(pa.array(np.arange(batch.num_rows + 1) * TREES, pa.int32()), places), batch.column(2)],
-                names=["doc_id", "key", "places", "text_key"])
+                 pa.ListArray.from_arrays(pa.array(np.arange(batch.num_rows + 1) * TREES, pa.int32()), places), pa.array(sketches, pa.binary()),
+                 batch.column(2)],
+                names=["doc_id", "key", "places", "sketch", "text_key"])
 
 
 def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,18 +124,66 @@ def _pairs(node: np.ndarray, a: pa.Array, b: pa.Array | None, part: int, end: in
         pa.array(np.full(len(a), part * 2 + end), pa.int64())], names=["node", "a", "b", "edge"])
 
 
-def candidate_pairs(forest: DataFrame) -> DataFrame:
-    """Distinct pairs of sets (a < b) that are neighbours in a trie and share the matched prefix."""
+def trie_neighbours(forest: DataFrame) -> DataFrame:
+    """Sets that are neighbours in a sorted trie and share the matched prefix: node, a, b."""
     places = forest.dropDuplicates(["key"]).select("key", F.explode("places").alias("p")).select("p.node", "p.rest", "key")
     found = stored(stored(places, "tries").repartitionByRange("node", "rest", "key").sortWithinPartitions(
         "node", "rest", "key").mapInArrow(neighbours, "node long, a binary, b binary, edge long"), "trie-neighbours")
     edges = found.filter(F.col("b").isNull())  # two rows for each partition
     across = Window.orderBy("edge")
     met = edges.withColumns({"b": F.lead("a").over(across), "next": F.lead("node").over(across)}).filter("node = next")
-    pairs = found.filter(F.col("b").isNotNull()).select("a", "b").unionByName(met.select("a", "b")).filter("a != b")
+    return found.filter(F.col("b").isNotNull()).select("node", "a", "b").unionByName(met.select("node", "a", "b")).filter("a != b")
+
+
+def ordered_pairs(pairs: DataFrame) -> DataFrame:
+    """The distinct pairs, the smaller key as ``a``."""
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def in_blocks(members: DataFrame, group: str, blocks_needed: Column) -> DataFrame:
+    """Spread each group's members over blocks, and send every block to each pair of blocks it is part of.
+
+    Adds ``block``, ``left`` and ``right``. Two members of a group meet in exactly one pair of blocks,
+    and no pair of blocks grows with the group. ``blocks_needed`` is an aggregate over the group.
+    """
+    sizes = members.groupBy(group).agg(F.ceil(blocks_needed).cast("int").alias("n_blocks"))
+    spread = members.join(sizes, group).withColumn("block", F.pmod(F.xxhash64("key"), "n_blocks").cast("int"))
+    return spread.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))).withColumns(
+        {"left": F.least("block", "other"), "right": F.greatest("block", "other")}).drop("other", "n_blocks")
+
+
+def likely_pairs(members: pa.Table, least: float) -> pa.Table:
+    """Pairs of different classes, in a pair of blocks, whose sketches agree in enough places."""
+    keys, block = members["key"].to_pylist(), members["block"].to_numpy()
+    root = np.unique(np.array([value.hex() for value in members["root"].to_pylist()]), return_inverse=True)[1]
+    sketch = np.frombuffer(b"".join(members["sketch"].to_pylist()), np.uint8).reshape(len(keys), -1)
+    a, b = [], []
+    for i in range(len(keys) - 1):
+        rest = i + 1 + np.flatnonzero((root[i + 1:] != root[i]) & ((block[i + 1:] != block[i]) | (block.min() == block.max())))
+        alike = rest[np.count_nonzero(sketch[rest] == sketch[i], axis=1) >= least]
+        a += [keys[i]] * len(alike)
+        b += [keys[k] for k in alike]
+    return pa.table({"a": pa.array(a, pa.binary()), "b": pa.array(b, pa.binary())})
+
+
+def pairs_between_classes(adjacent: DataFrame, classes: DataFrame, forest: DataFrame, similarity: float) -> DataFrame:
+    """Likely pairs of sets that share a prefix but are still in different classes: a, b.
+
+    ``classes`` (key, root) are those that the neighbours' links make. A prefix that only one class or
+    two texts share holds nothing new.
+    """
+    members = adjacent.select("node", F.explode(F.array("a", "b")).alias("key")).distinct().join(classes, "key", "left").select(
+        "node", "key", F.coalesce("root", "key").alias("root"))
+    shared = members.groupBy("node").agg(F.count("*").alias("n"), F.min("root").alias("least"), F.max("root").alias("most")).filter(
+        "n > 2 and least != most").select("node")
+    compared = stored(members.join(shared, "node"), "shared-prefixes")
+    sketches = forest.select("key", "sketch").join(compared.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"])
+    values = TREES * DEPTH
+    least = values * similarity - DEVIATIONS * (values * similarity * (1 - similarity)) ** 0.5
+    return ordered_pairs(in_blocks(compared.join(sketches, "key"), "node", F.count("*") / BLOCK_TEXTS).groupBy(
+        "node", "left", "right").applyInArrow(lambda rows: likely_pairs(rows, least), "a binary, b binary"))
+
+
 def sets_in(batches: Iterator[pa.RecordBatch], held: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Keys and word runs of the texts whose keys the bitmap lets through; copies in a block only once."""
     for batch in batches:
@@ -141,18 +201,52 @@ def sets_in(batches: Iterator[pa.RecordBatch], held: np.ndarray) -> Iterator[pa.
                 names=["key", "runs"])
 
 
-def verified_links(documents: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
-    """The pairs of sets whose Jaccard similarity, over the whole sets, is high enough: a, b, jaccard."""
+def word_sets(documents: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The whole sets of word runs of all texts in the pairs: key, runs."""
     leading = F.conv(F.hex(F.substring("key", 1, 8)), 16, -10).cast("long")
     held = bitmap(pairs.select(F.explode(F.array("a", "b")).alias("key")).select(leading))
-    sets = stored(documents.select(whole_text(F.col("text"))).mapInArrow(
+    return stored(documents.select(whole_text(F.col("text"))).mapInArrow(
         lambda batches: sets_in(batches, held), "key binary, runs array<long>").dropDuplicates(["key"]), "word-runs")
+
+
+def verified_links(sets: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+    """The pairs of sets whose Jaccard similarity, over the whole sets, is high enough: a, b."""
     both = pairs.join(sets.select(F.col("key").alias("a"), F.col("runs").alias("a_runs")), "a").join(
         sets.select(F.col("key").alias("b"), F.col("runs").alias("b_runs")), "b")
     shared = both.select("a", "b", F.size(F.array_intersect("a_runs", "b_runs")).alias("shared"),
                          (F.size("a_runs") + F.size("b_runs")).alias("total"))
-    return shared.select("a", "b", (F.col("shared") / (F.col("total") - F.col("shared"))).alias("jaccard")).filter(
-        F.col("jaccard") >= similarity)
+    return shared.filter(F.col("shared") / (F.col("total") - F.col("shared")) >= similarity).select("a", "b")
+
+
+def links_in_blocks(members: pa.Table, similarity: float) -> pa.Table:
+    """Per set its number of links within a pair of blocks: key, n_links."""
+    runs, block = members["runs"].combine_chunks(), members["block"].to_numpy()
+    sizes = runs.value_lengths().to_numpy().astype(np.int64)
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    _, column, times = np.unique(runs.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    common = times > 1
+    row, column = row[common[column]], (np.cumsum(common) - 1)[column[common[column]]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    shared, width = np.zeros((len(sizes), len(sizes)), np.float32), 4096
+    for first in range(0, int(common.sum()), width):
+        part = slice(*np.searchsorted(column, (first, first + width)))
+        held = np.zeros((len(sizes), width), np.float32)
+        held[row[part], column[part] - first] = 1
+        shared += held @ held.T
+    linked = shared >= similarity * (sizes[:, None] + sizes - shared.astype(np.float64)) - 1e-9
+    np.fill_diagonal(linked, False)
+    if block.min() != block.max():
+        linked &= block[:, None] != block
+    return pa.table({"key": members["key"], "n_links": pa.array(linked.sum(1), pa.int64())})
+
+
+def count_links(classes: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """How many other sets each set of a class is linked to: key, n_links. Pairs are never listed."""
+    members = classes.select("key", "root").unionByName(classes.select(F.col("root").alias("key"), "root")).distinct()
+    needed = F.greatest(F.count("*") / BLOCK_TEXTS, F.sum(F.size("runs")) / BLOCK_RUNS)
+    return in_blocks(members.join(sets, "key"), "root", needed).groupBy("root", "left", "right").applyInArrow(
+        lambda rows: links_in_blocks(rows, similarity), "key binary, n_links long").groupBy("key").agg(F.sum("n_links").alias("n_links"))
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -178,31 +272,46 @@ def connected(links: DataFrame) -> DataFrame:
             least.withColumnRenamed("least", "root")).distinct(), "components")
 
 
-def group_documents(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Near-duplicate classes: doc_id, text_key, class_id, class_size, n_links, first.
+def find_classes(documents: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Documents with their class, and what the classes were made from.
 
-    Two texts are linked when their sets of five-word runs have at least the given Jaccard
-    similarity; linked texts and all their copies form a class, named by its smallest doc_id.
-    ``n_links`` counts the verified links of a text to other texts (neighbours in the tries, not
-    all pairs of a large class), ``first`` marks the document that stands for the class. Case (A-Z)
-    and punctuation don't matter. Texts of fewer than five words are alike only when all words are;
-    null and empty texts form one class. Repeated rows and null ids are placed like any other.
+    The first frame has doc_id, text_key, key, class_id, class_size, first; the second the root of each
+    linked set (key, root), but for the roots themselves; the third the word runs of all candidates.
     """
     depth = matched_depth(similarity)
     texts = documents.select("doc_id", whole_text(F.col("text")).alias("text"), text_key(F.col("text")).alias("text_key"))
     forest = stored(texts.mapInArrow(
         lambda batches: forest_rows(batches, depth),
-        "doc_id long, key binary, places array<struct<node long, rest long>>, text_key binary"), "forest")
-    pairs = stored(candidate_pairs(forest), "candidates")
-    links = stored(verified_links(documents, pairs, similarity), "links")
-    degrees = links.select(F.explode(F.array("a", "b")).alias("key")).groupBy("key").agg(F.count("*").alias("n_links"))
-    linked = degrees.join(connected(links), "key", "left").select("key", "n_links", F.coalesce("root", "key").alias("root"))
-    placed = stored(forest.select("doc_id", "text_key", "key").join(linked, "key", "left").select(
-        "doc_id", "text_key", F.coalesce("root", "key").alias("root"), F.coalesce("n_links", F.lit(0)).alias("n_links")), "classes")
+        "doc_id long, key binary, places array<struct<node long, rest long>>, sketch binary, text_key binary"), "forest")
+    adjacent = trie_neighbours(forest)
+    pairs = stored(ordered_pairs(adjacent), "candidates")
+    sets = word_sets(documents, pairs)
+    classes = connected(verified_links(sets, pairs, similarity))
+    others = stored(pairs_between_classes(adjacent, classes, forest, similarity).join(pairs, ["a", "b"], "left_anti"), "candidates")
+    classes = connected(verified_links(sets, others, similarity).unionByName(
+        classes.select(F.col("root").alias("a"), F.col("key").alias("b"))))
+    placed = stored(forest.select("doc_id", "text_key", "key").join(classes, "key", "left").withColumn(
+        "root", F.coalesce("root", "key")), "classes")
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
-    classes = placed.groupBy("root").agg(F.min(rank).alias("first"), F.count("*").alias("class_size"))
-    return placed.join(classes, "root").select(
-        "doc_id", "text_key", F.col("first.doc_id").alias("class_id"), "class_size", "n_links", (F.col("first") == rank).alias("first"))
+    sizes = placed.groupBy("root").agg(F.min(rank).alias("first"), F.count("*").alias("class_size"))
+    return placed.join(sizes, "root").select(
+        "doc_id", "text_key", "key", F.col("first.doc_id").alias("class_id"), "class_size", (F.col("first") == rank).alias("first")
+    ), classes, sets
+
+
+def group_documents(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Near-duplicate classes: doc_id, class_id, class_size, n_links, first.
+
+    Two texts are linked when their sets of five-word runs have at least the given Jaccard
+    similarity; linked texts and all their copies form a class, named by its smallest doc_id.
+    ``n_links`` counts all different texts that a text is linked to (copies, which have the same set,
+    count once and not for each other), ``first`` marks the document that stands for the class. Case
+    (A-Z) and punctuation don't matter. Texts of fewer than five words are alike only when all words
+    are; null and empty texts form one class. Repeated rows and null ids are placed like any other.
+    """
+    placed, classes, sets = find_classes(documents, similarity)
+    return placed.join(stored(count_links(classes, sets, similarity), "links"), "key", "left").select(
+        "doc_id", "class_id", "class_size", F.coalesce("n_links", F.lit(0)).alias("n_links"), "first")
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -210,7 +319,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -
 
     Rows that repeat both id and text count as one document.
     """
-    dropped = stored(group_documents(documents, similarity).filter(~F.col("first")).select(
+    dropped = stored(find_classes(documents, similarity)[0].filter(~F.col("first")).select(
         F.col("doc_id").alias("dropped_id"), "text_key"), "near-duplicates")
     rows = documents.select(F.struct("*").alias("document"), text_key(F.col("text")).alias("own_key"))
     return rows.join(dropped, (F.col("own_key") == F.col("text_key")) & F.col("document.doc_id").eqNullSafe(F.col("dropped_id")),

@@ -73,15 +73,18 @@ def changed(text, words, make=MAKE):
     return " ".join(parts)
 
 
-def test_near_duplicate_classes_match_all_pairs(spark):
-    base = [prose(200) for _ in range(25)]
+@pytest.mark.parametrize("block", [7, 512])
+def test_near_duplicate_classes_and_links_match_all_pairs(spark, block, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", block)
+    base, passage = [prose(200) for _ in range(25)], prose(150)
+    family = [f"{passage} {prose(30)}" for _ in range(120)]  # alike, but not enough to be duplicates
     texts = [None, "", "one two", "One two!", "two one"] + base + [changed(t, k % 6) for k, t in enumerate(base)] + [
-        changed(base[0], 2) for _ in range(40)]
+        changed(base[0], 2) for _ in range(40)] + family + [changed(t, 3) for t in family[:20]]
     runs = []
     for text in texts:
         words = (text or "").lower().replace("!", "").split()
-        runs.append({tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))})
-    parent = list(range(len(texts)))
+        runs.append(frozenset(tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))))
+    parent, linked = list(range(len(texts))), defaultdict(set)
 
     def root(k):
         while parent[k] != k:
@@ -92,9 +95,12 @@ def test_near_duplicate_classes_match_all_pairs(spark):
         for b in range(a):
             if len(runs[a] & runs[b]) >= 0.8 * len(runs[a] | runs[b]):
                 parent[max(root(a), root(b))] = min(root(a), root(b))
+                linked[runs[a]].add(runs[b])
+                linked[runs[b]].add(runs[a])
     table = documents(spark, list(enumerate(texts)))
     rows = near_duplicates.group_documents(table).collect()
-    assert {r.doc_id: r.class_id for r in rows} == {k: root(k) for k in range(len(texts))}
+    assert {r.doc_id: (r.class_id, r.n_links) for r in rows} == {
+        k: (root(k), len(linked[runs[k]] - {runs[k]})) for k in range(len(texts))}
     left = near_duplicates.drop_near_duplicates(table)
     assert left.columns == table.columns and {r.doc_id for r in left.collect()} == {root(k) for k in range(len(texts))}
 
