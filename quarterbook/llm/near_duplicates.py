@@ -5,9 +5,10 @@ values; sorting a trie puts similar texts next to each other. Texts that share a
 candidates, and the prefix is shortened until pairs at the least similarity are found with the
 target recall. Candidates are verified on the whole sets, and verified links make the classes.
 
-Neighbours in the sorted tries are verified first, which joins most of a class with few pairs. Only
-where a prefix is still shared by different classes are the texts of one compared with those of the
-others. Within a class the links are then counted block by block, without listing the pairs.
+Neighbours in the sorted tries are verified first, which joins most of a class with few pairs. Where
+different classes still share a prefix, sketches tell which of them may be linked. All texts of such
+classes are then compared on their whole sets, block by block. A block returns how many links each
+text has and just enough of them to keep linked texts together, so no list of all pairs is made.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from quarterbook.llm.words import Words, blocks, mixed, shingles, text_bytes
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 TREES, DEPTH, RECALL = 24, 8, 0.999
-#: Texts of different classes are verified when so many of their MinHash values agree: 3.5 standard
+#: Texts of different classes may be linked when so many of their MinHash values agree: 3.5 standard
 #: deviations below what is expected at the least similarity.
 DEVIATIONS = 3.5
 #: Texts, and word runs, that a block of a large group holds at most on average.
@@ -152,22 +153,27 @@ def in_blocks(members: DataFrame, group: str, blocks_needed: Column) -> DataFram
         {"left": F.least("block", "other"), "right": F.greatest("block", "other")}).drop("other", "n_blocks")
 
 
-def likely_pairs(members: pa.Table, least: float) -> pa.Table:
-    """Pairs of different classes, in a pair of blocks, whose sketches agree in enough places."""
-    keys, block = members["key"].to_pylist(), members["block"].to_numpy()
-    root = np.unique(np.array([value.hex() for value in members["root"].to_pylist()]), return_inverse=True)[1]
-    sketch = np.frombuffer(b"".join(members["sketch"].to_pylist()), np.uint8).reshape(len(keys), -1)
-    a, b = [], []
-    for i in range(len(keys) - 1):
-        rest = i + 1 + np.flatnonzero((root[i + 1:] != root[i]) & ((block[i + 1:] != block[i]) | (block.min() == block.max())))
-        alike = rest[np.count_nonzero(sketch[rest] == sketch[i], axis=1) >= least]
-        a += [keys[i]] * len(alike)
-        b += [keys[k] for k in alike]
-    return pa.table({"a": pa.array(a, pa.binary()), "b": pa.array(b, pa.binary())})
+def joining_links(links: Iterator[tuple[int, np.ndarray]], size: int) -> list[tuple[int, int]]:
+    """At most ``size`` - 1 pairs that connect whatever the links (member, its partners) connect."""
+    tree, out = np.arange(size), []
+    for i, partners in links:
+        met = np.setdiff1d(tree[partners], tree[i])  # a tree is named by one of its members
+        out += [(i, int(k)) for k in met]
+        tree[np.isin(tree, met)] = tree[i]
+    return out
 
 
-def pairs_between_classes(adjacent: DataFrame, classes: DataFrame, forest: DataFrame, similarity: float) -> DataFrame:
-    """Likely pairs of sets that share a prefix but are still in different classes: a, b.
+def likely_classes(members: pa.Table, least: float) -> pa.Table:
+    """Links between classes, in a pair of blocks, of which two texts' sketches agree in enough places."""
+    names, root = np.unique(np.array([value.hex() for value in members["root"].to_pylist()]), return_inverse=True)
+    sketch = np.frombuffer(b"".join(members["sketch"].to_pylist()), np.uint8).reshape(len(root), -1)
+    alike = ((root[i], root[i + 1:][np.count_nonzero(sketch[i + 1:] == sketch[i], axis=1) >= least]) for i in range(len(root)))
+    joined = joining_links(alike, len(names))
+    return pa.table({column: pa.array([bytes.fromhex(names[pair[k]]) for pair in joined], pa.binary()) for k, column in enumerate("ab")})
+
+
+def links_between_classes(adjacent: DataFrame, classes: DataFrame, forest: DataFrame, similarity: float) -> DataFrame:
+    """Roots of different classes that share a prefix and may be linked: a, b.
 
     ``classes`` (key, root) are those that the neighbours' links make. A prefix that only one class or
     two texts share holds nothing new.
@@ -180,8 +186,8 @@ def pairs_between_classes(adjacent: DataFrame, classes: DataFrame, forest: DataF
     sketches = forest.select("key", "sketch").join(compared.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"])
     values = TREES * DEPTH
     least = values * similarity - DEVIATIONS * (values * similarity * (1 - similarity)) ** 0.5
-    return ordered_pairs(in_blocks(compared.join(sketches, "key"), "node", F.count("*") / BLOCK_TEXTS).groupBy(
-        "node", "left", "right").applyInArrow(lambda rows: likely_pairs(rows, least), "a binary, b binary"))
+    return in_blocks(compared.join(sketches, "key"), "node", F.count("*") / BLOCK_TEXTS).groupBy("node", "left", "right").applyInArrow(
+        lambda rows: likely_classes(rows, least), "a binary, b binary")
 
 
 def sets_in(batches: Iterator[pa.RecordBatch], held: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -219,7 +225,8 @@ def verified_links(sets: DataFrame, pairs: DataFrame, similarity: float) -> Data
 
 
 def links_in_blocks(members: pa.Table, similarity: float) -> pa.Table:
-    """Per set its number of links within a pair of blocks: key, n_links."""
+    """Per set its number of links within a pair of blocks (key, n_links; ``other`` is null), and links
+    that connect all linked sets (key, other)."""
     runs, block = members["runs"].combine_chunks(), members["block"].to_numpy()
     sizes = runs.value_lengths().to_numpy().astype(np.int64)
     row = np.repeat(np.arange(len(sizes)), sizes)
@@ -238,15 +245,20 @@ def links_in_blocks(members: pa.Table, similarity: float) -> pa.Table:
     np.fill_diagonal(linked, False)
     if block.min() != block.max():
         linked &= block[:, None] != block
-    return pa.table({"key": members["key"], "n_links": pa.array(linked.sum(1), pa.int64())})
+    joined = np.array(joining_links(((i, np.flatnonzero(partners)) for i, partners in enumerate(linked)), len(linked)),
+                      np.int64).reshape(-1, 2)
+    keys = members["key"].combine_chunks().cast(pa.binary())
+    return pa.table({"key": pa.concat_arrays([keys, keys.take(pa.array(joined[:, 0]))]),
+                     "other": pa.concat_arrays([pa.nulls(len(keys), pa.binary()), keys.take(pa.array(joined[:, 1]))]),
+                     "n_links": pa.array(np.concatenate([linked.sum(1), np.zeros(len(joined), np.int64)]), pa.int64())})
 
 
-def count_links(classes: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """How many other sets each set of a class is linked to: key, n_links. Pairs are never listed."""
-    members = classes.select("key", "root").unionByName(classes.select(F.col("root").alias("key"), "root")).distinct()
+def compare_groups(groups: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Compare all sets of each group (key, root) on their word runs, with the result of ``links_in_blocks``."""
+    members = groups.select("key", "root").unionByName(groups.select(F.col("root").alias("key"), "root")).distinct()
     needed = F.greatest(F.count("*") / BLOCK_TEXTS, F.sum(F.size("runs")) / BLOCK_RUNS)
     return in_blocks(members.join(sets, "key"), "root", needed).groupBy("root", "left", "right").applyInArrow(
-        lambda rows: links_in_blocks(rows, similarity), "key binary, n_links long").groupBy("key").agg(F.sum("n_links").alias("n_links"))
+        lambda rows: links_in_blocks(rows, similarity), "key binary, other binary, n_links long")
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -272,12 +284,9 @@ def connected(links: DataFrame) -> DataFrame:
             least.withColumnRenamed("least", "root")).distinct(), "components")
 
 
-def find_classes(documents: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Documents with their class, and what the classes were made from.
-
-    The first frame has doc_id, text_key, key, class_id, class_size, first; the second the root of each
-    linked set (key, root), but for the roots themselves; the third the word runs of all candidates.
-    """
+def find_classes(documents: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
+    """Documents with their class (doc_id, text_key, key, class_id, class_size, first), and the number of
+    links of each set that has any candidate (key, n_links)."""
     depth = matched_depth(similarity)
     texts = documents.select("doc_id", whole_text(F.col("text")).alias("text"), text_key(F.col("text")).alias("text_key"))
     forest = stored(texts.mapInArrow(
@@ -286,17 +295,18 @@ def find_classes(documents: DataFrame, similarity: float) -> tuple[DataFrame, Da
     adjacent = trie_neighbours(forest)
     pairs = stored(ordered_pairs(adjacent), "candidates")
     sets = word_sets(documents, pairs)
-    classes = connected(verified_links(sets, pairs, similarity))
-    others = stored(pairs_between_classes(adjacent, classes, forest, similarity).join(pairs, ["a", "b"], "left_anti"), "candidates")
-    classes = connected(verified_links(sets, others, similarity).unionByName(
-        classes.select(F.col("root").alias("a"), F.col("key").alias("b"))))
+    near = connected(verified_links(sets, pairs, similarity))
+    groups = connected(near.select(F.col("key").alias("a"), F.col("root").alias("b")).unionByName(
+        links_between_classes(adjacent, near, forest, similarity)))
+    compared = stored(compare_groups(groups, sets, similarity), "links")
+    classes = connected(compared.filter(F.col("other").isNotNull()).select(F.col("key").alias("a"), F.col("other").alias("b")))
     placed = stored(forest.select("doc_id", "text_key", "key").join(classes, "key", "left").withColumn(
         "root", F.coalesce("root", "key")), "classes")
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
     sizes = placed.groupBy("root").agg(F.min(rank).alias("first"), F.count("*").alias("class_size"))
     return placed.join(sizes, "root").select(
         "doc_id", "text_key", "key", F.col("first.doc_id").alias("class_id"), "class_size", (F.col("first") == rank).alias("first")
-    ), classes, sets
+    ), compared.groupBy("key").agg(F.sum("n_links").alias("n_links"))
 
 
 def group_documents(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -309,8 +319,8 @@ def group_documents(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
     (A-Z) and punctuation don't matter. Texts of fewer than five words are alike only when all words
     are; null and empty texts form one class. Repeated rows and null ids are placed like any other.
     """
-    placed, classes, sets = find_classes(documents, similarity)
-    return placed.join(stored(count_links(classes, sets, similarity), "links"), "key", "left").select(
+    placed, links = find_classes(documents, similarity)
+    return placed.join(links, "key", "left").select(
         "doc_id", "class_id", "class_size", F.coalesce("n_links", F.lit(0)).alias("n_links"), "first")
 
 
