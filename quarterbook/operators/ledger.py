@@ -246,6 +246,23 @@ def restatement_conflicts(staged: DataFrame) -> DataFrame:
         F.max("amount").alias("max_amount"))
 
 
+def corrected_ledger(staged: DataFrame, members: DataFrame) -> DataFrame:
+    """Consolidated lines with late corrections applied, so that a restated account counts once.
+
+    Per operator, quarter and account only the lines of the file received last stay (on ties the
+    larger member_id); a correction to zero removes the account. Lines without an operator, a period
+    or an account neither replace others nor are replaced.
+    """
+    received = members.groupBy("member_id").agg(F.min("received_at").alias("received_at"))
+    placed = staged.withColumn("quarter_start", F.trunc(parse_period(F.col("period")), "quarter"))
+    key = ["registry_id", "quarter_start", "account"]
+    listed = placed.filter(F.col("registry_id").isNotNull() & F.col("quarter_start").isNotNull() & (F.col("account") != ""))
+    last = listed.select(*key, "member_id").distinct().join(received, "member_id", "left").groupBy(*key).agg(
+        F.max(F.struct("received_at", "member_id")).alias("last"))
+    current = placed.join(last, key, "left").filter(F.col("last").isNull() | (F.col("last.member_id") == F.col("member_id")))
+    return consolidate_statements(current).select("registry_id", "period", "year", "account", "description", "amount")
+
+
 RESTATED_TYPE = "decimal(28,4)"
 
 

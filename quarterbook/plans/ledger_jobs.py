@@ -134,6 +134,12 @@ def restated_amount_delta(spark: SparkSession, base_dir: str) -> DataFrame:
     return ledger.restated_amount_delta(staged_plan(spark, base_dir), _members(spark, base_dir))
 
 
+def corrected_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the consolidated lines with late corrections applied."""
+    return write_parquet(ledger.corrected_ledger(staged_plan(spark, base_dir), _members(spark, base_dir)),
+                         f"{new_run_dir(spark, 'corrected_ledger')}/corrected")
+
+
 def unmatched_ledger_operators(spark: SparkSession, base_dir: str) -> DataFrame:
     return registry.unmatched_ledger_operators(consolidated_plan(spark, base_dir), _registry(spark, base_dir))
 

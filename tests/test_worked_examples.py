@@ -75,6 +75,15 @@ def test_corrections_change_the_first_filed_total(spark, staged):
     assert table(ledger.restated_amount_delta(staged, members)) == [(7, Q1, 9, 12, 3, 1), (8, Q1, 0, 0, 0, 0)]
 
 
+def test_the_last_received_file_replaces_earlier_lines(spark, staged):
+    members = spark.createDataFrame([(10, dt.datetime(2024, 4, 1)), (20, dt.datetime(2025, 4, 1)), (5, dt.datetime(2024, 9, 1))],
+                                    "member_id long, received_at timestamp")
+    removed = spark.createDataFrame([(20, 99, 7, "42", "b", Decimal(0), "2024-01-01")], STAGED)
+    assert table(ledger.corrected_ledger(staged.unionByName(removed), members)) == sorted([
+        (7, Q1, 2024, "41", "a", 8.0), (7, Q1, 2024, None, "c", 1.0), (8, Q1, 2024, "41", "a", None),
+        (None, Q1, 2024, "41", "a", 9.0), (7, None, None, "41", "a", 9.0)], key=str)
+
+
 def test_a_line_break_after_a_number_makes_the_file_not_plain(spark):
     values = spark.createDataFrame([("1234.56\r",), ("1234.56",)], "v string")
     plain = is_plain_number(values["v"])
