@@ -35,7 +35,10 @@ TOKEN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+"
 #: Encodings from the narrowest alphabet to the widest; a token has the first that holds it.
 ALPHABETS = {
     "hex": string.digits + "abcdef",
+    "capital hex": string.digits + "ABCDEF",
     "base32": string.ascii_uppercase + "234567",
+    "capitals and digits": string.digits + string.ascii_uppercase,
+    "small letters and digits": string.digits + string.ascii_lowercase,
     "alphanumeric": string.digits + string.ascii_uppercase + string.ascii_lowercase,
     "base64": string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/-_",
 }
