@@ -226,7 +226,10 @@ def verified_links(sets: DataFrame, pairs: DataFrame, similarity: float) -> Data
 
 def links_in_blocks(members: pa.Table, similarity: float) -> pa.Table:
     """Per set its number of links within a pair of blocks (key, n_links; ``other`` is null), and links
-    that connect all linked sets (key, other)."""
+    that connect all linked sets (key, other).
+
+    A pair of different blocks has only the links across them, also when one of the two is empty.
+    """
     runs, block = members["runs"].combine_chunks(), members["block"].to_numpy()
     sizes = runs.value_lengths().to_numpy().astype(np.int64)
     row = np.repeat(np.arange(len(sizes)), sizes)
@@ -243,7 +246,7 @@ def links_in_blocks(members: pa.Table, similarity: float) -> pa.Table:
         shared += held @ held.T
     linked = shared >= similarity * (sizes[:, None] + sizes - shared.astype(np.float64)) - 1e-9
     np.fill_diagonal(linked, False)
-    if block.min() != block.max():
+    if members["left"][0] != members["right"][0]:
         linked &= block[:, None] != block
     joined = np.array(joining_links(((i, np.flatnonzero(partners)) for i, partners in enumerate(linked)), len(linked)),
                       np.int64).reshape(-1, 2)

@@ -105,6 +105,15 @@ def test_near_duplicate_classes_and_links_match_all_pairs(spark, block, monkeypa
     assert left.columns == table.columns and {r.doc_id for r in left.collect()} == {root(k) for k in range(len(texts))}
 
 
+def test_links_of_few_long_texts_count_once_when_blocks_stay_empty(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_RUNS", 300)  # each two texts of 300 runs are spread over two blocks
+    pairs = [(f"a{k}".encode(), f"b{k}".encode()) for k in range(12)]
+    groups = spark.createDataFrame([(b, a) for a, b in pairs], "key binary, root binary")
+    sets = spark.createDataFrame([(key, list(range(at, at + 300))) for pair in pairs for at, key in enumerate(pair)], "key binary, runs array<long>")
+    links = near_duplicates.compare_groups(groups, sets, 0.8).groupBy("key").sum("n_links").collect()
+    assert {bytes(key): n for key, n in links} == {key: 1 for pair in pairs for key in pair}
+
+
 def test_passages_are_found_in_any_order_and_clean_documents_stay(spark):
     item = prose(40).split()
     halves = " ".join(item[20:]), " ".join(item[:20])
