@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.llm import (
-    bpe, decontamination, exact_dedup, language_model, near_duplicates, personal_data, quality, secrets, sharding,
+    bpe, decontamination, exact_dedup, language_model, near_duplicates, packing, personal_data, quality, secrets, sharding,
     toxicity)
 from quarterbook.sources.tables import read_table
 
@@ -74,3 +74,14 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class and number of links of every document."""
     return near_duplicates.group_documents(read_table(spark, folder, "documents")).select(
         "doc_id", "class_id", "class_size", "n_links", F.col("first").alias("kept"))
+
+
+def packed_sequences(spark: SparkSession, folder: str, tokenizer: str | None = None, end_id: int = 1) -> DataFrame:
+    """Where every piece of every document lies in full training sequences of at most 2,048 tokens.
+
+    ``tokenizer`` is as in ``token_ids``; ``end_id`` follows every document.
+    """
+    definition = bpe.read_definition(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    pieces = packing.pack_documents(read_table(spark, folder, "documents").select("doc_id", "text"), definition, end_id)
+    return pieces.select("document.doc_id", "start", "length", F.col("tokens_crc32").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", "offset", "size", "step")
