@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quarterbook.llm import (
     bpe, decontamination, exact_dedup, language_model, near_duplicates, packing, personal_data, quality, secrets, sharding,
-    toxicity)
+    toxicity, whitening)
 from quarterbook.sources.tables import read_table
 
 
@@ -85,3 +85,10 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizer: str | None = N
     pieces = packing.pack_documents(read_table(spark, folder, "documents").select("doc_id", "text"), definition, end_id)
     return pieces.select("document.doc_id", "start", "length", F.col("tokens_crc32").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset", "size", "step")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first four whitened components of every embedding; a deviation beyond 64 bits is null."""
+    whitened = whitening.whiten_embeddings(read_table(spark, folder, "embeddings"))
+    return whitened.select("row.vec_id", "component", F.col("fitted").alias("n"), F.col("deviation").try_cast("long").alias("deviation"),
+                           "whitened", "explained", "identity_error")
