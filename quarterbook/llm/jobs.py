@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 
 from quarterbook.llm import (
     bpe, decontamination, exact_dedup, language_model, near_duplicates, packing, personal_data, quality, secrets, sharding,
-    toxicity, whitening)
+    toxicity, vector_codes, whitening)
+from quarterbook.llm.storage import stored
 from quarterbook.sources.tables import read_table
 
 
@@ -92,3 +94,13 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     whitened = whitening.whiten_embeddings(read_table(spark, folder, "embeddings"))
     return whitened.select("row.vec_id", "component", F.col("fitted").alias("n"), F.col("deviation").try_cast("long").alias("deviation"),
                            "whitened", "explained", "identity_error")
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Four-byte codes of all embeddings, with the errors of each embedding and of each label."""
+    coded, codebooks = vector_codes.compress_embeddings(read_table(spark, folder, "embeddings"))
+    coded = stored(coded.select("row.vec_id", "row.label", "code", "error"), "embedding-codes")
+    of_label = stored(coded.groupBy("label").agg(F.sum("error").alias("label_error")), "label-errors")
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return coded.join(of_label, coded["label"].eqNullSafe(of_label["label"])).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
