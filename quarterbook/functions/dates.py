@@ -37,7 +37,7 @@ def period_from_path(archive_path: Column) -> Column:
     """
     year = F.regexp_extract(archive_path, YEAR_AND_NEXT_DIR, 1)
     after = F.regexp_extract(archive_path, YEAR_AND_NEXT_DIR, 2)
-    quarter = F.regexp_extract(after, r"^Q([1-4])$", 1)
+    quarter = F.regexp_extract(after, r"^Q([1-4])\z", 1)
     y = year.try_cast("int")
     return (F.when(year == "", F.lit(None).cast("date"))
             .when(quarter != "", F.last_day(F.make_date(y, quarter.try_cast("int") * 3, F.lit(1))))

@@ -50,7 +50,7 @@ def is_blank(col: Column | str) -> Column:
 def has_table_extension(name: Column | str) -> Column:
     """Member names ending in .csv or .txt, in any case."""
     c = F.col(name) if isinstance(name, str) else name
-    return F.coalesce(F.lower(c).rlike(r"\.(csv|txt)$"), F.lit(False))
+    return F.coalesce(F.lower(c).rlike(r"\.(csv|txt)\z"), F.lit(False))
 
 
 def normalize_header_field(field: Column) -> Column:

@@ -2,7 +2,7 @@
 
 The byte-level scan (sources.zip_archives) emits one row per data line with its fields as an
 array; here the member header picks the ledger columns out of those arrays and the common
-per-file ledger rules of `ledger.stage_lines` apply with (blob_id, member_name) as the file.
+per-file ledger rules of `ledger.stage_lines` apply with the archive and the member's place in it as the file.
 """
 
 from __future__ import annotations
@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import period_from_path
 from ..functions.text import normalize_header_field
-from ..sources.zip_archives import PARSED, UNREADABLE_ARCHIVE
+from ..sources.zip_archives import MEMBER_KEYS, PARSED, UNREADABLE_ARCHIVE
 from .ledger import header_map_columns, stage_lines
 
-FILE_KEYS = ["blob_id", "member_name"]
+FILE_KEYS = MEMBER_KEYS
 MISSING_COLUMNS, NO_ROWS, LOADED = "missing_columns", "no_rows", "loaded"
 
-STAGED_ARCHIVE_COLUMNS = ["blob_id", "member_name", "line_no", "registry_id", "account", "description",
+STAGED_ARCHIVE_COLUMNS = [*FILE_KEYS, "line_no", "registry_id", "account", "description",
                           "amount", "period"]
 
 
@@ -66,7 +66,7 @@ def stage_archives(scan: DataFrame) -> DataFrame:
 def ingest_report(scan: DataFrame, staged: DataFrame) -> DataFrame:
     """One status row per unreadable archive and per member, with the rows staged from it."""
     archives = (scan.filter((F.col("kind") == "archive") & (F.col("status") == UNREADABLE_ARCHIVE))
-                .select("blob_id", F.lit(None).cast("string").alias("member_name"),
+                .select("blob_id", "member_name",
                         "status", F.lit(0).cast("bigint").alias("staged_rows")))
     counts = staged.groupBy(*FILE_KEYS).agg(F.count("*").alias("_n"))
     files = archive_member_files(scan).select(*FILE_KEYS, "usable")
@@ -77,4 +77,4 @@ def ingest_report(scan: DataFrame, staged: DataFrame) -> DataFrame:
               .when(~F.coalesce(F.col("usable"), F.lit(False)), F.lit(MISSING_COLUMNS))
               .when(n == 0, F.lit(NO_ROWS))
               .otherwise(F.lit(LOADED)))
-    return archives.unionByName(members.select(*FILE_KEYS, status.alias("status"), n.alias("staged_rows")))
+    return archives.unionByName(members.select("blob_id", "member_name", status.alias("status"), n.alias("staged_rows")))

@@ -23,7 +23,7 @@ def latest_quarters(archives: DataFrame, as_of: dt.date, n: int = 3, lookback: i
     """
     last = _quarter_number(as_of) - 1
     first = last - (lookback - 1)
-    quarter = F.regexp_extract(F.col("quarter_dir"), r"^Q([1-4])$", 1)
+    quarter = F.regexp_extract(F.col("quarter_dir"), r"^Q([1-4])\z", 1)
     candidates = (archives.filter(F.col("year").isNotNull() & (quarter != ""))
                   .select("archive_path", "year", quarter.cast("int").alias("quarter"))
                   .filter((F.col("year") * 4 + F.col("quarter") - 1).between(first, last)))

@@ -50,7 +50,7 @@ def delimited_scan(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ingest_archive_blobs(spark: SparkSession, base_dir: str) -> DataFrame:
     _, staged = staged_archive_lines(spark, base_dir, new_run_dir(spark, "ingest_archive_blobs"))
-    return staged
+    return staged.drop("member_no")
 
 
 def ingest_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""File sinks and scans: Parquet tables, CSV stage files, compressed exports, the registry CSV."""
+"""File sinks: Parquet tables, checked replacement of stored tables, CSV and compressed exports."""
 
 from __future__ import annotations
 
@@ -82,84 +82,3 @@ def write_csv(df: DataFrame, path: str, compression: str | None = None) -> None:
     if compression:
         writer = writer.option("compression", compression)
     writer.csv(path)
-
-
-def read_delimited_files(spark: SparkSession, path: str, sep: str, columns: dict[str, str],
-                         fallback: str | None = None, exclude_name: str | None = None) -> DataFrame:
-    """Delimited files with headers as one table of text columns.
-
-    ``columns`` maps header names (trimmed, without quotes, spaces as '_') to columns; others are
-    ignored. Short rows are padded with nulls, over-long rows dropped, '' becomes null. A file that
-    is not valid UTF-8 is read in the ``fallback`` encoding, or skipped without one; files with
-    ``exclude_name`` in their own name are left out. A file is one task, as quoted values may span
-    lines.
-    """
-    names = list(dict.fromkeys(columns.values()))
-
-    def parse(batches):
-        import csv
-        import io
-
-        import pandas as pd
-
-        csv.field_size_limit(2 ** 31 - 1)
-        for batch in batches:
-            for content in batch["content"]:
-                try:
-                    text = bytes(content).decode("utf-8-sig")
-                except UnicodeDecodeError:
-                    if fallback is None:
-                        continue
-                    text = bytes(content).decode(fallback)
-                rows = csv.reader(io.StringIO(text, newline=""), delimiter=sep)
-                header = [columns.get(h.strip().replace('"', "").replace(" ", "_")) for h in next(rows, [])]
-                places = [header.index(name) if name in header else len(header) for name in names]
-                out, chars = [], 0
-                for fields in rows:
-                    if fields and len(fields) <= len(header):
-                        chars += sum(map(len, fields))
-                        fields += [None] * (len(header) + 1 - len(fields))
-                        out.append([fields[k] or None for k in places])
-                    if len(out) >= 20000 or chars >= 1 << 24:
-                        yield pd.DataFrame(out, columns=names)
-                        out, chars = [], 0
-                yield pd.DataFrame(out, columns=names)
-
-    files = spark.read.format("binaryFile").load(path)
-    if exclude_name:
-        files = files.filter(~F.contains(F.element_at(F.split("path", "/"), -1), F.lit(exclude_name)))
-    return files.select("content").mapInPandas(parse, ", ".join(f"{name} string" for name in names))
-
-
-# Headers of staged ledger files and the columns they hold.
-STAGE_HEADERS = {"RegistroANS": "registry_id", "Conta": "account", "Descricao": "description",
-                 "ValorDespesas": "amount", "Trimestre": "period"}
-
-# Header spellings of registry exports and the column each one maps to.
-REGISTRY_HEADERS = {
-    "REGISTRO_OPERADORA": "registry_id",
-    "Registro_ANS": "registry_id",
-    "Reg_ANS": "registry_id",
-    "CNPJ": "tax_id",
-    "Razao_Social": "legal_name",
-    "Razão_Social": "legal_name",
-    "Modalidade": "category",
-    "UF": "state",
-}
-
-
-def read_stage_csv(spark: SparkSession, path: str, exclude_name: str | None = "consolidado") -> DataFrame:
-    """Staged ledger lines of a folder's CSV files, without earlier consolidated output.
-
-    Files that are not valid UTF-8 are skipped and the others still read.
-    """
-    rows = read_delimited_files(spark, path, ",", STAGE_HEADERS, exclude_name=exclude_name)
-    return rows.withColumns({"registry_id": F.col("registry_id").cast("long"), "amount": F.col("amount").cast("decimal(18,4)")})
-
-
-def read_registry_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Registry exports (';'-separated, UTF-8 or Latin-1) as text; an export without rows is an error."""
-    rows = read_delimited_files(spark, path, ";", REGISTRY_HEADERS, fallback="latin-1")
-    if rows.isEmpty():
-        raise ValueError(f"registry files at {path} have no rows")
-    return rows

@@ -12,6 +12,7 @@ from .common import batch_path, landing_stream, read_batches, run_until_caught_u
 
 STAGED_SCHEMA = T.StructType([
     T.StructField("blob_id", T.LongType()),
+    T.StructField("member_no", T.IntegerType()),
     T.StructField("member_name", T.StringType()),
     T.StructField("line_no", T.IntegerType()),
     T.StructField("registry_id", T.LongType()),
@@ -54,4 +55,4 @@ def archive_blob_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the archive stream over the folder's blob table until caught up; return staged lines."""
     state = new_run_dir(spark, "archive_blob_stream")
     run_until_caught_up(start_archive_ingest(spark, base_dir, f"{state}/out", f"{state}/checkpoint"))
-    return staged_so_far(spark, f"{state}/out")
+    return staged_so_far(spark, f"{state}/out").drop("member_no")

@@ -8,6 +8,7 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from quarterbook.operators import archive_ingest
 from quarterbook.plans import archive_jobs as aj
@@ -184,7 +185,7 @@ def test_archive_and_loose_files_from_a_folder(spark, scratch):
     assert staged == [("a.csv", "41", Decimal("1.5000"), "2024-03-31")]
     report = sorted((r.status, r.staged_rows) for r in archive_ingest.ingest_report(scan, archive_ingest.stage_archives(scan)).collect())
     assert report == [("loaded", 1), ("unreadable_archive", 0)]
-    loose = archive_ingest.stage_archives(zip_archives.scan_archives(zip_archives.read_loose_ledger_files(spark, f"{scratch}/loose")))
+    loose = archive_ingest.stage_archives(zip_archives.scan_loose_files(spark, f"{scratch}/loose"))
     assert [(r.member_name, r.description, r.period) for r in loose.collect()] == [("b.TXT", "Provisão", "2024-03-31")]
 
 
@@ -223,3 +224,47 @@ def test_odd_rows_of_one_member_never_stop_the_others(spark):
     lines = sorted((r.blob_id, r.line_no, r.fields) for r in scan.filter("kind = 'line'").collect())
     assert lines == [(1, 2, ["x\ry", "1"]), (1, 3, ["open;2", None]), (1, 4, ['say "hi"', "3"]), (1, 5, ["z" * 200_000, "4"]), (2, 2, ["5", "6"])]
     assert scan.filter("kind = 'member' and status = 'parsed'").count() == 2
+
+
+def test_members_with_one_name_stay_apart(spark):
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z, pytest.warns(UserWarning):
+        z.writestr("a.csv", HEADER + "\n2024-01-01;1;41;Eventos;1,00\n")
+        z.writestr("a.csv", HEADER + "\n2024-01-01;2;42;Eventos;2,00\n2024-01-01;2;43;Outros;2,00\n")
+    scan = zip_archives.scan_archives(blobs(spark, [("2024/Q1/1T2024.zip", buf.getvalue())])).cache()
+    assert sorted(r.fields[1] for r in zip_archives.delimited_rows(scan).collect()) == ["1", "2", "2"]
+    report = archive_ingest.ingest_report(scan, archive_ingest.stage_archives(scan)).collect()
+    assert [(r.member_name, r.status, r.staged_rows) for r in report] == [("a.csv", "loaded", 1)] * 2
+
+
+def test_members_of_one_archive_are_dealt_over_tasks(spark):
+    members = {f"{k}.csv": HEADER + f"\n2024-01-01;{k};41;Eventos;1,00\n" for k in range(100)}
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        for name, text in members.items():
+            z.writestr(name, text)
+        z.comment = b"PK\x05 a comment"
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"  # the archive is small
+    spark.conf.set(setting, "false")
+    try:
+        listed = zip_archives.archive_members(blobs(spark, [("2024/Q1/1T2024.zip", buf.getvalue())]))
+        tasks = listed.withColumn("task", F.spark_partition_id()).groupBy("task").count().count()
+    finally:
+        spark.conf.set(setting, "true")
+    assert tasks == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert zip_archives.decode_members(blobs(spark, [("p", buf.getvalue())])).count() == 100
+
+
+def test_lines_of_loose_files_are_numbered_over_all_their_parts(spark, scratch):
+    lines = [f"2024-03-31;{k};41;Eventos;1,00" for k in range(5000)]
+    with open(f"{scratch}/a.csv", "w") as fh:
+        fh.write("\r\n".join([HEADER, "", *lines]))
+    setting = "spark.sql.files.maxPartitionBytes"
+    size = spark.conf.get(setting)
+    spark.conf.set(setting, "20000")
+    try:
+        scan = zip_archives.scan_loose_files(spark, scratch).filter("kind = 'line'")
+        assert scan.count() == 5000
+        assert all(int(r.fields[1]) == r.line_no - 2 for r in scan.collect())
+    finally:
+        spark.conf.set(setting, size)

@@ -11,8 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarterbook.plans.ledger_jobs import load_warehouse
-from quarterbook.sources.files import (TableCheckError, publish_tables, published_table, read_registry_csv,
-                                       read_stage_csv, require, write_csv)
+from quarterbook.sources.delimited_files import read_registry_csv, read_stage_csv
+from quarterbook.sources.files import TableCheckError, publish_tables, published_table, require, write_csv
 
 
 def test_registry_files_in_two_encodings(spark, scratch):
