@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import quarter_index, quarter_start
+from .moments import amount_moments, merge_moments, moment_statistics
 from .ranking import top_k
 
 TOTAL_TYPE = "decimal(25,2)"
@@ -225,24 +226,12 @@ FROM wh_expenses e JOIN wh_operators o USING (registry_id) GROUP BY o.state
 def warehouse_summary_rebuild(expenses: DataFrame, operators: DataFrame) -> DataFrame:
     """Total, per-line mean and sample deviation per (legal_name, state), from facts and dimension.
 
-    Lines are first summed up per operator (count, exact sum, squared deviations), so one row per
-    operator is joined; the deviations between operators of a group are added from those sums.
+    Lines are first reduced to the moments of each operator, so one row per operator is joined.
     """
-    lines = expenses.groupBy("registry_id").agg(
-        F.count("amount").alias("_n"), F.sum("amount").alias("_sum"),
-        (F.var_pop("amount") * F.count("amount")).alias("_within"))
     named = operators.select("registry_id", "legal_name", "state").filter(F.col("legal_name").isNotNull())
-    value = F.col("_sum").cast("double")
-    groups = lines.join(named, "registry_id", "inner").groupBy("legal_name", "state").agg(
-        F.sum("_n").alias("_n"), F.sum("_sum").alias("_sum"), F.sum("_within").alias("_within"),
-        F.sum(F.try_divide(value * value, F.col("_n"))).alias("_squares"))
-    between = F.greatest(F.col("_squares") - F.try_divide(value * value, F.col("_n")), F.lit(0.0))
-    deviation = F.when(F.col("_n") > 1, F.sqrt((F.col("_within") + between) / (F.col("_n") - 1)))
-    return groups.select(
-        "legal_name", "state",
-        F.round(F.coalesce("_sum", F.lit(0)), 2).cast(TOTAL_TYPE).alias("total"),
-        F.round(F.try_divide(F.col("_sum"), F.col("_n")), 2).cast(TOTAL_TYPE).alias("mean"),
-        F.round(deviation, 2).cast(TOTAL_TYPE).alias("stddev"))
+    group = ["legal_name", "state"]
+    merged = merge_moments(amount_moments(expenses, ["registry_id"]).join(named, "registry_id"), group)
+    return merged.select(*group, *moment_statistics(TOTAL_TYPE))
 
 
 WAREHOUSE_SUMMARY_REBUILD_SQL = """

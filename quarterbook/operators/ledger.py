@@ -70,16 +70,16 @@ def file_codes(lines: DataFrame, keys: list[str], account: str = "account_raw",
     return codes
 
 
-def _proper_prefixes(codes: DataFrame, keys: list[str]) -> DataFrame:
-    """Every (file, code, proper prefix of the code) triple.
+def proper_prefixes(codes: DataFrame, keys: list[str], *more: str) -> DataFrame:
+    """Every (file, code, proper prefix of the code) triple, with ``more`` columns of the code.
 
     A code of length L has L - 1 proper prefixes; the expansion is linear in the code set and
     replaces a quadratic prefix test with equi-joins on (file, prefix). Codes shorter than two
     characters (empty and null included) explode to nothing, without a filter.
     """
     lengths = F.when(F.length("account") > 1, F.sequence(F.lit(1), F.length("account") - 1))
-    return (codes.select(*keys, "account", F.explode(lengths).alias("_n"))
-            .select(*keys, "account", F.expr("substring(account, 1, _n)").alias("prefix")))
+    return (codes.select(*keys, "account", *more, F.explode(lengths).alias("_n"))
+            .select(*keys, "account", *more, F.expr("substring(account, 1, _n)").alias("prefix")))
 
 
 def parent_codes(codes: DataFrame, keys: list[str]) -> DataFrame:
@@ -88,7 +88,7 @@ def parent_codes(codes: DataFrame, keys: list[str]) -> DataFrame:
     The table is written and read back: the planner then knows its real size, which an estimate
     through the prefix expansion misses, and joins against it are planned for that size.
     """
-    prefixes = _proper_prefixes(codes, keys).select(*keys, F.col("prefix").alias("account")).distinct()
+    prefixes = proper_prefixes(codes, keys).select(*keys, F.col("prefix").alias("account")).distinct()
     return stored(prefixes.join(codes, [*keys, "account"], "left_semi"), "parent-codes")
 
 
@@ -109,7 +109,7 @@ def code_ancestry(codes: DataFrame, keys: list[str]) -> DataFrame:
     The present proper prefixes of a code form a chain (each is a prefix of the next), so the
     parent is the longest one and the depth is how many there are; no recursion is needed.
     """
-    pre = _proper_prefixes(codes, keys)
+    pre = proper_prefixes(codes, keys)
     present = pre.join(codes.select(*keys, F.col("account").alias("prefix")), [*keys, "prefix"], "left_semi")
     chains = present.groupBy(*keys, "account").agg(
         F.max_by("prefix", F.length("prefix")).alias("parent"),
@@ -155,8 +155,8 @@ def period_normalize(lines: DataFrame) -> DataFrame:
 
 
 def stage_lines(lines: DataFrame, files: DataFrame, keys: list[str],
-                keywords=EXPENSE_KEYWORDS) -> DataFrame:
-    """Staged leaf-level expense lines, by the per-file ledger rules.
+                keywords: tuple[str, ...] | None = EXPENSE_KEYWORDS) -> DataFrame:
+    """Staged leaf-level expense lines, by the per-file ledger rules; all leaf lines without ``keywords``.
 
     ``lines`` has the file keys plus line_no, data, reg_ans, account_raw, descricao and vl;
     ``files`` lists the usable files with has_period_column and path_period. Parent accounts
@@ -167,7 +167,7 @@ def stage_lines(lines: DataFrame, files: DataFrame, keys: list[str],
     fmt = file_money_format(lines, keys)
     period_ok = F.col("has_period_column") | F.col("path_period").isNotNull()
     info = stored(files.filter(period_ok).join(fmt, keys, "left"), "ledger-files")
-    kept = (lines.filter(names_expense(F.col("descricao"), keywords))
+    kept = ((lines if keywords is None else lines.filter(names_expense(F.col("descricao"), keywords)))
             .join(info, keys, "inner")
             .withColumn("account", strip_ws(F.col("account_raw")))
             .join(parents, [*keys, "account"], "left_anti"))
@@ -203,9 +203,10 @@ def lines_of_members(lines: DataFrame, members: DataFrame) -> DataFrame:
     return lines.join(members.select("member_id").distinct(), "member_id", "left_semi")
 
 
-def process_ledger_files(members: DataFrame, lines: DataFrame) -> DataFrame:
+def process_ledger_files(members: DataFrame, lines: DataFrame,
+                         keywords: tuple[str, ...] | None = EXPENSE_KEYWORDS) -> DataFrame:
     """Staged expense lines of every usable ledger file (member_id and line_no kept)."""
-    return stage_lines(line_table(lines), ledger_files(members), ["member_id"])
+    return stage_lines(line_table(lines), ledger_files(members), ["member_id"], keywords)
 
 
 def consolidate_statements(staged: DataFrame, keep_zero: bool = False,

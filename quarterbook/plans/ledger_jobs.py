@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import fact_analytics, ledger, registry, warehouse_load
+from ..operators import account_tree, fact_analytics, ledger, registry, warehouse_load
 from ..session import new_run_dir
 from ..sources.files import TableCheckError, publish_tables, require, write_csv, write_parquet
 from ..sources.tables import read_table
@@ -44,6 +44,15 @@ def account_ancestry(spark: SparkSession, base_dir: str) -> DataFrame:
     return ledger.account_ancestry(_lines(spark, base_dir))
 
 
+def subtotal_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    return account_tree.subtotal_check(_lines(spark, base_dir))
+
+
+def account_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the chart of accounts: a label and a parent for every account code."""
+    return write_parquet(account_tree.account_dimension(_lines(spark, base_dir)), f"{new_run_dir(spark, 'account_dimension')}/accounts")
+
+
 def expense_filter(spark: SparkSession, base_dir: str) -> DataFrame:
     return ledger.expense_filter(_lines(spark, base_dir))
 
