@@ -20,14 +20,19 @@ def is_plain_number(value: Column) -> Column:
     return value.isNull() | value.rlike(PLAIN_NUMBER)
 
 
+def plain_number_text(value: Column) -> Column:
+    """'R$ 1.234,56' -> '1234.56': drop 'R$', trim, drop every '.', read ',' as the point."""
+    cleaned = F.replace(strip_ws(F.replace(value, F.lit("R$"), F.lit(""))), F.lit("."), F.lit(""))
+    return F.replace(cleaned, F.lit(","), F.lit("."))
+
+
 def brazilian_to_decimal(value: Column) -> Column:
-    """'R$ 1.234,56' -> 1234.56: drop 'R$', trim, drop every '.', read ',' as the point.
+    """'R$ 1.234,56' -> 1234.56.
 
-    Text that is not then an optional minus, digits and an optional fraction gives 0; null stays
-    null. A value too large for the type raises instead of passing as junk.
+    Text that is no number after cleaning gives 0; null stays null. A value too large for the type
+    raises instead of passing as junk.
     """
-    cleaned = F.replace(strip_ws(F.replace(value, F.lit("R$"), F.lit(""))), F.lit("."), F.lit(""))
-    cleaned = F.replace(cleaned, F.lit(","), F.lit("."))
+    cleaned = plain_number_text(value)
     return (F.when(value.isNull(), F.lit(None).cast(AMOUNT_TYPE))
             .when(cleaned.rlike(PLAIN_NUMBER), cleaned.cast(AMOUNT_TYPE))
             .otherwise(F.lit(0).cast(AMOUNT_TYPE)))

@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import account_tree, fact_analytics, ledger, registry, warehouse_load
+from ..operators import account_tree, fact_analytics, ledger, ledger_quality, registry, warehouse_load
 from ..session import new_run_dir
-from ..sources.files import TableCheckError, publish_tables, require, write_csv, write_parquet
+from ..sources.files import TableCheckError, publish_tables, require, stored, write_csv, write_parquet
 from ..sources.tables import read_table
 
 
@@ -86,6 +86,11 @@ def staged_plan(spark: SparkSession, base_dir: str) -> DataFrame:
     return ledger.process_ledger_files(_members(spark, base_dir), _lines(spark, base_dir))
 
 
+def staged_once(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staged lines written and read back, for operators that go over them more than once."""
+    return stored(staged_plan(spark, base_dir), "staged-lines")
+
+
 def consolidated_plan(spark: SparkSession, base_dir: str) -> DataFrame:
     return ledger.consolidate_statements(staged_plan(spark, base_dir))
 
@@ -136,19 +141,35 @@ def validation_issue_trend(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def restatement_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ledger.restatement_conflicts(staged_plan(spark, base_dir))
+    return ledger.restatement_conflicts(staged_once(spark, base_dir))
 
 
 def restated_amount_delta(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ledger.restated_amount_delta(staged_plan(spark, base_dir), _members(spark, base_dir))
+    return ledger.restated_amount_delta(staged_once(spark, base_dir), _members(spark, base_dir))
 
 
 def corrected_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the consolidated lines with late corrections applied."""
-    return write_parquet(ledger.corrected_ledger(staged_plan(spark, base_dir), _members(spark, base_dir)),
+    return write_parquet(ledger.corrected_ledger(staged_once(spark, base_dir), _members(spark, base_dir)),
                          f"{new_run_dir(spark, 'corrected_ledger')}/corrected")
 
 
+def ledger_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the lines that staging would lose or distort, with their raw fields; return their keys and issues."""
+    listed = ledger_quality.ledger_quarantine(_lines(spark, base_dir), _members(spark, base_dir))
+    return write_parquet(listed, f"{new_run_dir(spark, 'ledger_quarantine')}/quarantine").select("member_id", "line_no", "issues")
+
+
+def missing_statements(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ledger_quality.missing_statements(_lines(spark, base_dir), _members(spark, base_dir), staged_plan(spark, base_dir))
+
+
+def expense_revenue_ratio(spark: SparkSession, base_dir: str) -> DataFrame:
+    members = _members(spark, base_dir)
+    leaves = stored(ledger.process_ledger_files(members, _lines(spark, base_dir), keywords=None), "leaf-lines")
+    return ledger_quality.expense_revenue_ratio(leaves, members)
+
+
 def unmatched_ledger_operators(spark: SparkSession, base_dir: str) -> DataFrame:
     return registry.unmatched_ledger_operators(consolidated_plan(spark, base_dir), _registry(spark, base_dir))
 

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from oracle import spark_vs_sql
-from quarterbook.operators import account_tree, archives, fact_analytics as fa, ledger, lookup, registry, warehouse_load
+from quarterbook.operators import account_tree, archives, fact_analytics as fa, ledger, ledger_quality, lookup, registry, warehouse_load
 from quarterbook.plans import archive_jobs as aj
 from quarterbook.plans import incremental
 from quarterbook.plans import ledger_jobs as lj
@@ -37,6 +37,8 @@ CASES = {
     "account_ancestry": (lj.account_ancestry, ledger.ACCOUNT_ANCESTRY_SQL),
     "subtotal_check": (lj.subtotal_check, account_tree.SUBTOTAL_CHECK_SQL),
     "account_dimension": (lj.account_dimension, account_tree.ACCOUNT_DIMENSION_SQL),
+    "ledger_quarantine": (lj.ledger_quarantine, ledger_quality.LEDGER_QUARANTINE_SQL),
+    "missing_statements": (lj.missing_statements, ledger_quality.MISSING_STATEMENTS_SQL),
     "expense_filter": (lj.expense_filter, ledger.EXPENSE_FILTER_SQL),
     "amount_normalize": (lj.amount_normalize, ledger.AMOUNT_NORMALIZE_SQL),
     "period_from_path": (lj.period_from_path, ledger.PERIOD_FROM_PATH_SQL),
