@@ -32,6 +32,12 @@ def latest_quarters(archives: DataFrame, as_of: dt.date, n: int = 3, lookback: i
     return ranked.select("rank", "archive_path", "year", "quarter")
 
 
+def archives_of_quarters(archives: DataFrame, quarters: DataFrame) -> DataFrame:
+    """All listed archives of the given quarters (year, quarter), not only the first of each."""
+    key = F.concat(F.lit("Q"), F.col("quarter").cast("string"))
+    return archives.join(quarters.select("year", key.alias("quarter_dir")), ["year", "quarter_dir"], "left_semi").select("archive_path")
+
+
 def latest_quarters_sql(as_of: dt.date, n: int = 3, lookback: int = 12) -> str:
     last = _quarter_number(as_of) - 1
     first = last - (lookback - 1)

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..sources.files import stored
+from .registry import TAX_ID_NORMALIZE_SQL
+
 OPERATOR_COLUMNS = ["registry_id", "tax_id", "legal_name", "category", "state"]
 HISTORY_COLUMNS = ["year", "period", "account", "description", "amount"]
 
@@ -105,6 +108,34 @@ def operator_expense_history(operators: DataFrame, expenses: DataFrame, tax_id:
                      "account", "description", "amount"))
 
 
+def bulk_operator_history(tax_ids: DataFrame, operators: DataFrame, expenses: DataFrame) -> DataFrame:
+    """Expense lines of every operator in a list of tax ids (``tax_id``), in one pass over the facts.
+
+    Each distinct id is looked up as in ``operator_expense_history``. An operator without lines gives one
+    row without a line, an unknown id one without an operator too. The facts meet the requested operators
+    in an inner join: a short list is broadcast, and for a long one Spark filters the facts by a Bloom
+    filter of the ids before it shuffles them.
+    """
+    requests = tax_ids.select("tax_id").filter(F.col("tax_id").isNotNull()).distinct()
+    known = operators.groupBy("tax_id").agg(F.min("registry_id").alias("registry_id"))
+    resolved = stored(requests.join(known, "tax_id", "left"), "requested-operators")
+    bounds = resolved.agg(F.min("registry_id"), F.max("registry_id")).first()
+    # The bounds let scans skip row groups, and the planner builds Bloom filters only from filtered tables.
+    wanted = resolved.filter(F.col("registry_id").between(*bounds))
+    lines = expenses.select("registry_id", "expense_id", "year", "period", "account", "description", "amount").join(wanted, "registry_id")
+    filed = stored(expenses.select("registry_id").join(wanted, "registry_id", "left_semi").distinct(), "operators-with-lines")
+    return lines.select("tax_id", "registry_id", "expense_id", "year", "period", "account", "description", "amount").unionByName(
+        resolved.join(filed, "registry_id", "left_anti"), allowMissingColumns=True)
+
+
+BULK_OPERATOR_HISTORY_SQL = f"""
+WITH r AS (SELECT DISTINCT tax_id FROM ({TAX_ID_NORMALIZE_SQL}) t WHERE tax_id IS NOT NULL),
+o AS (SELECT r.tax_id, min(w.registry_id) AS registry_id FROM r LEFT JOIN wh_operators w USING (tax_id) GROUP BY 1)
+SELECT o.tax_id, o.registry_id, e.expense_id, e.year, e.period, e.account, e.description, e.amount
+FROM o LEFT JOIN wh_expenses e USING (registry_id)
+"""
+
+
 def operator_expense_history_sql(tax_id: str) -> str:
     t = tax_id.replace("'", "''")
     return f"""

@@ -8,11 +8,17 @@ and come into use together, after their checks and the check of their keys have
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import archives, ledger, registry
 from ..session import new_run_dir
-from ..sources.files import published_path
+from ..sources.files import published_path, write_parquet
+from ..sources.ledger_store import lines_of_archives, store_lines, stored_lines
+from ..sources.tables import read_table
+from .archive_jobs import DEFAULT_AS_OF, DEFAULT_QUARTERS
 from .ledger_jobs import enriched_lines, export_summary, load_warehouse, summary_table
 
 
@@ -33,3 +39,22 @@ def refresh_warehouse(spark: SparkSession, base_dir: str, out_dir: str) -> DataF
 
 def ledger_to_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
     return refresh_warehouse(spark, base_dir, new_run_dir(spark, "ledger_to_warehouse"))
+
+
+def latest_quarters_refresh(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF, n: int = DEFAULT_QUARTERS,
+                            line_store: str | None = None) -> DataFrame:
+    """Refresh the warehouse from the newest ``n`` published quarters alone; return its expense facts.
+
+    The archive decides what takes part, not the dates of its lines. ``line_store`` is a folder written by
+    ``store_lines``, of which only the chosen archives are read; without one the folder's line table is
+    stored that way first.
+    """
+    out = new_run_dir(spark, "latest_quarters_refresh")
+    listing, members = read_table(spark, base_dir, "ledger_archives"), read_table(spark, base_dir, "ledger_members")
+    lines = read_table(spark, base_dir, "ledger_lines")
+    stored = stored_lines(spark, line_store, lines.schema) if line_store else store_lines(lines, members, f"{out}/lines")
+    chosen = archives.archives_of_quarters(listing, archives.latest_quarters(listing, as_of, n))
+    staged = ledger.process_ledger_files(members.join(chosen, "archive_path", "left_semi"), lines_of_archives(stored, chosen))
+    enriched = write_parquet(registry.enrich_with_registry(
+        ledger.consolidate_statements(staged), read_table(spark, base_dir, "operator_registry")), f"{out}/enriched")
+    return load_warehouse(enriched, out, summary=summary_table(enriched))["expenses"]

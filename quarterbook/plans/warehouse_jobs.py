@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.keys import integer_text
 from ..operators import fact_analytics as fa
 from ..operators import lookup
 from ..sources.tables import read_table
@@ -159,3 +160,9 @@ def operator_expense_history(spark: SparkSession, base_dir: str, tax_id: str | N
 
 def account_drilldown(spark: SparkSession, base_dir: str) -> DataFrame:
     return fa.account_drilldown(_expenses(spark, base_dir))
+
+
+def bulk_operator_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Expense history of every operator whose tax id the registry lists."""
+    listed = read_table(spark, base_dir, "operator_registry").select(integer_text(F.col("cnpj")).alias("tax_id"))
+    return lookup.bulk_operator_history(listed, _operators(spark, base_dir), _expenses(spark, base_dir))

@@ -39,6 +39,7 @@ CASES = {
     "account_dimension": (lj.account_dimension, account_tree.ACCOUNT_DIMENSION_SQL),
     "ledger_quarantine": (lj.ledger_quarantine, ledger_quality.LEDGER_QUARANTINE_SQL),
     "missing_statements": (lj.missing_statements, ledger_quality.MISSING_STATEMENTS_SQL),
+    "bulk_operator_history": (wj.bulk_operator_history, lookup.BULK_OPERATOR_HISTORY_SQL),
     "expense_filter": (lj.expense_filter, ledger.EXPENSE_FILTER_SQL),
     "amount_normalize": (lj.amount_normalize, ledger.AMOUNT_NORMALIZE_SQL),
     "period_from_path": (lj.period_from_path, ledger.PERIOD_FROM_PATH_SQL),
