@@ -209,16 +209,14 @@ def process_ledger_files(members: DataFrame, lines: DataFrame,
     return stage_lines(line_table(lines), ledger_files(members), ["member_id"], keywords)
 
 
-def consolidate_statements(staged: DataFrame, keep_zero: bool = False,
-                           snap_to_quarter: bool = False) -> DataFrame:
-    """Distinct non-zero staged lines with the period parsed to a date and its year.
-
-    Zero amounts go first (null and negative stay; `keep_zero` keeps them), then exact
-    duplicates over the five staged columns, ignoring which file a line came from. Dates stay as
-    written unless `snap_to_quarter` moves them to the first day of their quarter.
-    """
+def distinct_lines(staged: DataFrame, keep_zero: bool = False) -> DataFrame:
+    """Staged lines without zero amounts (null and negative stay), each once over the five staged columns."""
     kept = staged if keep_zero else staged.filter(~F.col("amount").eqNullSafe(F.lit(0).cast(AMOUNT_TYPE)))
-    distinct = kept.select(*STAGED_COLUMNS).distinct()
+    return kept.select(*STAGED_COLUMNS).distinct()
+
+
+def parsed_lines(distinct: DataFrame, snap_to_quarter: bool = False) -> DataFrame:
+    """Lines with the period parsed to a date and its year, ready for the registry's columns."""
     period = parse_period(F.col("period"))
     if snap_to_quarter:
         period = F.trunc(period, "quarter")
@@ -229,6 +227,16 @@ def consolidate_statements(staged: DataFrame, keep_zero: bool = False,
                            "amount", "description", "account")
 
 
+def consolidate_statements(staged: DataFrame, keep_zero: bool = False,
+                           snap_to_quarter: bool = False) -> DataFrame:
+    """Distinct non-zero staged lines with the period parsed to a date and its year.
+
+    Zero amounts go first (`keep_zero` keeps them), then exact duplicates, ignoring which file a line
+    came from. Dates stay as written unless `snap_to_quarter` moves them to the first day of their quarter.
+    """
+    return parsed_lines(distinct_lines(staged, keep_zero), snap_to_quarter)
+
+
 def restatement_conflicts(staged: DataFrame) -> DataFrame:
     """(operator, period, account) keys restated with different amounts in different files."""
     keyed = (staged.select("member_id", "registry_id", "account", "amount",

@@ -282,20 +282,26 @@ def _below(path: Column, folder: str) -> Column:
     return F.regexp_replace(path, r"^.*?" + re.escape(folder.rstrip("/").split(":", 1)[-1].lstrip("/")) + "/", "")
 
 
-def read_archive_folder(spark, folder: str, pattern: str = "*.zip") -> DataFrame:
-    """Archives under a folder tree as (blob_id, path, content, modified_at) rows.
+def archive_rows(files: DataFrame, folder: str) -> DataFrame:
+    """Files of the binary file source, batch or stream, as (blob_id, path, content, modified_at) rows.
 
-    The file source lists the tree on the cluster; `path` is relative to the folder so the
-    year and quarter directories read as in the archive listing. The id is a 64-bit hash of
-    the path. Selecting only path columns first (for example to skip held archives with an
-    anti-join) keeps the content from being read at all.
+    ``path`` is relative to the folder, so the year and quarter directories read as in the archive
+    listing. The id is a 64-bit hash of the path.
     """
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-             .option("pathGlobFilter", pattern).load(folder))
     return files.select(F.xxhash64(F.col("path")).alias("blob_id"), _below(F.col("path"), folder).alias("path"),
                         "content", F.col("modificationTime").alias("modified_at"))
 
 
+def read_archive_folder(spark: SparkSession, folder: str, pattern: str = "*.zip") -> DataFrame:
+    """Archives under a folder tree as rows.
+
+    Selecting only path columns first (for example to skip held archives with an anti-join) keeps the
+    content from being read at all.
+    """
+    return archive_rows(spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+                        .option("pathGlobFilter", pattern).load(folder), folder)
+
+
 def scan_loose_files(spark: SparkSession, folder: str) -> DataFrame:
     """Loose .csv/.txt ledger files under a folder, scanned like archives of one member each.
 

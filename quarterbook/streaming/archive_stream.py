@@ -48,11 +48,11 @@ def start_archive_ingest(spark: SparkSession, blobs_folder: str, out_dir: str, c
 
 
 def staged_so_far(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_batches(spark, f"{out_dir}/staged", STAGED_SCHEMA)
+    return read_batches(spark, f"{out_dir}/staged", STAGED_SCHEMA).drop("member_no")
 
 
 def archive_blob_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the archive stream over the folder's blob table until caught up; return staged lines."""
     state = new_run_dir(spark, "archive_blob_stream")
     run_until_caught_up(start_archive_ingest(spark, base_dir, f"{state}/out", f"{state}/checkpoint"))
-    return staged_so_far(spark, f"{state}/out").drop("member_no")
+    return staged_so_far(spark, f"{state}/out")
