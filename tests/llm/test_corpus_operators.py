@@ -127,10 +127,45 @@ def test_passages_are_found_in_any_order_and_clean_documents_stay(spark):
     assert {r.doc_id for r in left.collect()} == {0, 1, 4, 5, 6} and len(left.columns) == 8
 
 
-def test_tiles_never_overlap():
-    same = [(i, j) for i in range(6) for j in range(6) if i == j or i == j + 3]
-    assert decontamination.tiled_words(same) == 10
-    assert decontamination.tiled_words([(0, 0), (9, 0)]) == 5
+def plain_tiling(document, item, least=5):
+    """Words covered when the longest common run of unmarked words is marked again and again."""
+    free, item_free, covered = [True] * len(document), [True] * len(item), 0
+    for size in range(min(len(document), len(item)), least - 1, -1):
+        for i in range(len(document) - size + 1):
+            for j in range(len(item) - size + 1):
+                if document[i:i + size] == item[j:j + size] and all(free[i:i + size]) and all(item_free[j:j + size]):
+                    free[i:i + size] = item_free[j:j + size] = [False] * size
+                    covered += size
+    return covered
+
+
+def seed_arrays(words):
+    places = np.arange(max(0, len(words) - 4), dtype=np.int32)
+    return places, np.array([hash(tuple(words[k:k + 5])) for k in places], np.int64)
+
+
+def test_tiles_match_a_plain_search():
+    make = random.Random(3)
+    for case in range(60):
+        letters = "ab" if case % 3 == 0 else "abcdefgh"
+        item = [make.choice(letters) for _ in range(make.randint(0, 40))]
+        cut = make.randint(0, len(item))
+        document = [make.choice(letters) for _ in range(10)] + item[cut:] + ["-"] + item[:cut] * (1 + case % 2)
+        assert decontamination.tiled_words(seed_arrays(document), seed_arrays(item)) == plain_tiling(document, item)
+
+
+def test_repeated_words_and_shared_item_ids(spark):
+    first, second = prose(24), prose(24)
+    template = prose(12)
+    rows = [(1, "again " * 1000), (2, first), (3, second), (5, None)] + [(10 + k, f"{template} {prose(150)}") for k in range(300)]
+    benchmark = spark.createDataFrame(rows + [(2, second)], "item_id long, text string")
+    texts = ["again " * 2000, " ".join(first.split()[:12] + ["-"] + second.split()[:6]), second, template, None]
+    got = {r.doc_id: (r.contaminated, r.items) for r in decontamination.find_contamination(documents(spark, list(enumerate(texts))), benchmark).collect()}
+    assert got == {0: (True, [1]), 1: (True, [2]), 2: (True, [2, 3]), 3: (False, []), 4: (False, [])}
+    index = decontamination.item_index(spark.createDataFrame(
+        [(str(k), 100, [(0, 7)] + [(p, 1000 * (k + 1) + p) for p in range(1, 96)], k) for k in range(300)],
+        f"item string, words int, seeds {decontamination.SEEDS}, item_id long"), 0.5)
+    assert index.filter("seed = 7").count() == 0 and index.select("needed").distinct().collect() == [(9,)]
 
 
 def test_toxicity_is_learnt_from_labelled_texts_alone(spark):
