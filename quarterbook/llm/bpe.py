@@ -3,7 +3,7 @@
 Each word has a tree whose leaves hold the ranks of its adjacent pairs. The root is the leftmost
 pair of lowest rank; a merge changes three leaves, whose ancestors are updated in logarithmic
 time, until no pair can merge. The trees of all words that are new in a batch are worked on
-together as matrices, and a word that was seen before is looked up.
+together as matrices, long words are merged alone, and a word that was seen before is looked up.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ WORD = regex.compile(
 NONE = np.iinfo(np.int64).max
 #: Texts are encoded in blocks of so many characters, words in matrices of so many cells.
 BLOCK_CHARS, CELLS = 1 << 19, 1 << 17
+#: Words of more bytes are merged one by one.
+LONG_WORD = 1024
 #: Words remembered by a task before it starts afresh.
 REMEMBERED = 150_000
 
@@ -52,6 +54,7 @@ class BytePairTokenizer:
         keys = np.array([vocabulary[a] << 32 | vocabulary[b] for a, b in pairs], np.int64)
         order = np.argsort(keys, kind="stable")
         self.pair_keys, self.pair_ranks = keys[order], order
+        self.rank_of: dict[int, int] = {}  # filled when a long word comes
         self.merged_ids = np.array([vocabulary[a + b] for a, b in pairs], np.int64)
 
         to_byte = {letter: b for b, letter in enumerate(letters)}
@@ -114,13 +117,56 @@ class BytePairTokenizer:
             rows = rows[tree[rows, 1] != NONE]
         return ids[:, :width]
 
+    def merge_long(self, symbols: list[int]) -> list[int]:
+        """Merge one long word's byte ids; the same tree as in ``merge_all``, walked one merge at a time."""
+        if not self.rank_of:
+            self.rank_of = dict(zip(self.pair_keys.tolist(), self.pair_ranks.tolist()))
+        count, merged, rank_of = len(symbols), self.merged_ids.tolist(), self.rank_of
+        width, none = 1 << (count - 1).bit_length(), int(NONE)
+        ids, following, before = [*symbols, -1], [*range(1, count + 1), count], [count, *range(count)]
+
+        def leaf(at: int) -> int:
+            rank = rank_of.get(ids[at] << 32 | ids[following[at]]) if following[at] < count else None
+            return none if rank is None else rank * width + at
+
+        tree = [none] * (2 * width)
+        tree[width:width + count] = map(leaf, range(count))
+        for node in range(width - 1, 0, -1):
+            tree[node] = min(tree[2 * node], tree[2 * node + 1])
+
+        def put(at: int, value: int) -> None:
+            node = width + at
+            tree[node] = value
+            while node > 1:
+                node >>= 1
+                least = min(tree[2 * node], tree[2 * node + 1])
+                if tree[node] == least:
+                    return
+                tree[node] = least
+
+        while tree[1] != none:
+            rank, at = divmod(tree[1], width)
+            gone = following[at]
+            after, previous = following[gone], before[at]
+            ids[at], ids[gone] = merged[rank], -1
+            following[at], before[after] = after, at
+            put(gone, none)
+            put(at, leaf(at))
+            if previous < count:
+                put(previous, leaf(previous))
+        return [i for i in ids if i >= 0]
+
     def _learn(self, words: list[str]) -> None:
         """Encode new words and remember their ids."""
         raw = [word.encode() for word in words]
         lengths = np.fromiter(map(len, raw), np.int64, len(raw))
         widths = 1 << np.ceil(np.log2(np.maximum(lengths, 2))).astype(np.int64)
         ids, order, sizes = [], [], []
-        for width in np.unique(widths):
+        for word in np.flatnonzero(widths > LONG_WORD):
+            ids.append(np.array(self.merge_long(self.byte_ids[np.frombuffer(raw[word], np.uint8)].tolist())))
+            sizes.append(np.array([len(ids[-1])]))
+            order.append(np.array([word]))
+        for width in np.unique(widths[widths <= LONG_WORD]):
             members = np.flatnonzero(widths == width)
             step = max(1, CELLS // int(width))
             for k in range(0, len(members), step):
