@@ -27,7 +27,7 @@ IP_PARTS = r"^0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})(?:\.0*(?:25[0-5]|2[0-4][0-9
 
 #: What may be an identifier: a word with a digit or an at sign, and the groups of digits after it.
 CANDIDATE = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+(?: [0-9(]\S*+)*+"
-#: The two words before a candidate are looked for in so many characters.
+#: The two words before a candidate are looked for in so many characters first, then in all before it.
 CONTEXT_CHARS = 64
 ROUNDS = 3
 #: Least confidence of a trusted pattern: its believed instances over all its instances plus one.
@@ -53,9 +53,15 @@ def _seed_kind(value: Column) -> Column:
         for kind in KINDS))
 
 
+def last_two_words(text: Column) -> Column:
+    """The two words that end a text with white space after them, however long they are; else ''."""
+    near = F.substring(text, -CONTEXT_CHARS, CONTEXT_CHARS)
+    enough = F.when(near.rlike(r"\s\S++\s++\S++\s++\z"), near).otherwise(text)
+    return F.regexp_extract(enough, r"(?<!\S)(\S++\s++\S++)\s++\z", 1)
+
+
 def _candidate(c: Column) -> Column:
-    before = F.regexp_extract(c["before"], r"(\S+\s+\S+)\s+$", 1)
-    return F.struct(c["start"], c["end"], c["value"].alias("value"), F.lower(before).alias("pattern"),
+    return F.struct(c["start"], c["end"], c["value"].alias("value"), F.lower(c["before"]).alias("pattern"),
                     _seed_kind(c["value"]).alias("kind"))
 
 
@@ -92,7 +98,7 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     they are. Other columns are not read.
     """
     texts = documents.select("doc_id", whole_text(F.col("text")).alias("text"))
-    found = with_matches(texts, "text", PATTERNS | {"candidate": CANDIDATE}, HINTS, {"candidate": CONTEXT_CHARS})
+    found = with_matches(texts, "text", PATTERNS | {"candidate": CANDIDATE}, HINTS, {"candidate": last_two_words})
     scanned = stored(found.select(
         "doc_id", text_key(F.col("text")).alias("text_key"),
         F.concat(*(F.transform(F.filter(kind, lambda m: _holds(kind, m["value"])), lambda m: F.struct(

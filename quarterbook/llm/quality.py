@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructType
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from quarterbook.llm.training import fit_logistic, held_out, labelled_sample, sigmoid
 from quarterbook.llm.words import Words, blocks, text_bytes
@@ -135,15 +135,34 @@ def co_train(labelled: list[np.ndarray], targets: np.ndarray, pool: list[np.ndar
     return QualityModel(fitted, float(np.log(share / (1 - share))))
 
 
+def sampled_views(rows: DataFrame) -> tuple[list[np.ndarray], np.ndarray]:
+    """Both views and the quality of sampled documents; tasks make the features, the driver gets no text."""
+    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            both = views(batch.column("document"))
+            lists = [pa.FixedSizeListArray.from_arrays(pa.array(x.ravel(), pa.float64()), x.shape[1]).cast(pa.list_(pa.float64()))
+                     for x in both]
+            yield pa.RecordBatch.from_arrays([batch.column("order"), batch.column("quality"), *lists],
+                                             names=["order", "quality", "content", "metadata"])
+
+    order = F.struct(F.xxhash64("doc_id").alias("hash"), "doc_id")
+    table = rows.select(order.alias("order"), F.col("quality").cast("double").alias("quality"), F.struct("*").alias("document"))
+    found = table.mapInArrow(features, StructType([table.schema["order"], table.schema["quality"]]).add(
+        "content", ArrayType(DoubleType())).add("metadata", ArrayType(DoubleType()))).orderBy("order").toArrow()
+    return ([np.array(found[name].to_pylist()).reshape(len(found), -1) if len(found) else np.empty((0, width))
+             for name, width in (("content", N_CLASSES + 3), ("metadata", LANGUAGES + SOURCES + LENGTHS))],
+            found["quality"].to_numpy())
+
+
 def train(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE, pool: int = POOL) -> QualityModel:
-    """Fit the model to bounded samples of the labelled and the unlabelled documents."""
+    """Fit the model to ``sample`` labelled documents of each class and ``pool`` unlabelled ones at most."""
     columns = documents.select("doc_id", "text", "lang", "source", "n_chars")
-    known = labelled_sample(columns, labels.select("doc_id", "quality"), "quality", sample).toArrow()
+    known = labelled_sample(columns, labels.select("doc_id", "quality"), "quality", sample)
     ids = columns.select("doc_id").join(labels.select("doc_id"), "doc_id", "left_anti").filter(
         F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))).distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(pool)
-    unknown = columns.join(F.broadcast(ids), "doc_id").dropDuplicates(["doc_id"]).orderBy("doc_id").toArrow()
-    known_views, unknown_views = (views(rows.to_struct_array().combine_chunks()) for rows in (known, unknown))
-    return co_train(known_views, known["quality"].to_numpy().astype(float), unknown_views)
+    unknown = columns.join(F.broadcast(ids), "doc_id").dropDuplicates(["doc_id"]).withColumn("quality", F.lit(None))
+    known_views, quality = sampled_views(known)
+    return co_train(known_views, quality, sampled_views(unknown)[0])
 
 
 def with_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
@@ -161,19 +180,23 @@ def with_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     return rows.mapInArrow(judge, schema)
 
 
-def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
+def score_quality(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE, pool: int = POOL) -> DataFrame:
     """Quality of every document: doc_id, held_out, content, metadata, probability, accepted.
 
     ``labels`` (doc_id, quality) teach the model, but for the documents held out. Null and empty
     texts are judged as texts without characters, null metadata as a value of its own; repeated
-    rows and null ids are scored like any other. Without labels of both kinds all are accepted.
+    rows and null ids are scored like any other. Without labels of both kinds all are accepted. The model
+    learns from ``sample`` labelled documents of each class and ``pool`` unlabelled ones at most.
     """
-    model = train(documents, labels)
+    model = train(documents, labels, sample, pool)
     return with_quality(documents.select("doc_id", "text", "lang", "source", "n_chars"), model).select(
         "document.doc_id", held_out(F.col("document.doc_id")).alias("held_out"), "content", "metadata", "probability",
         (F.col("probability") >= ACCEPTED).alias("accepted"))
 
 
-def drop_poor(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that the quality model accepts, all columns kept."""
-    return with_quality(documents, train(documents, labels)).filter(F.col("probability") >= ACCEPTED).select("document.*")
+def drop_poor(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE, pool: int = POOL) -> DataFrame:
+    """The documents that the quality model accepts, all columns kept.
+
+    Null, empty and repeated rows and the training bounds are treated as in ``score_quality``.
+    """
+    return with_quality(documents, train(documents, labels, sample, pool)).filter(F.col("probability") >= ACCEPTED).select("document.*")

@@ -7,6 +7,8 @@ matches then give every match's start and end in code points.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,12 +27,12 @@ def running_sums(values: Column) -> Column:
 
 
 def with_matches(frame: DataFrame, text: str, patterns: dict[str, str], hints: dict[str, str] | None = None,
-                 context: dict[str, int] | None = None) -> DataFrame:
+                 context: dict[str, Callable[[Column], Column]] | None = None) -> DataFrame:
     """Add one column per pattern: array<struct<start, end, value[, before]>> of its leftmost matches.
 
     ``hints`` names a string that every match of a pattern contains, so that texts without it are
-    passed over cheaply. ``context`` asks for up to so many characters before each match (back to
-    the previous match at most) as ``before``. Patterns are Java regular expressions that never
+    passed over cheaply. ``context`` names what to keep as ``before`` of the text between the
+    previous match and each match. Patterns are Java regular expressions that never
     match the empty string; ``text`` must not be null.
     """
     hints, context, own = hints or {}, context or {}, list(frame.columns)
@@ -49,7 +51,7 @@ def with_matches(frame: DataFrame, text: str, patterns: dict[str, str], hints: d
         start = F.get(f"{k}_starts", i)
         parts = [start.alias("start"), (start + F.length(m)).alias("end"), m.alias("value")]
         if k in context:
-            parts.append(F.substring(F.get(f"{k}_pieces", i), -context[k], context[k]).alias("before"))
+            parts.append(context[k](F.get(f"{k}_pieces", i)).alias("before"))
         return F.struct(*parts)
 
     spans = {k: F.transform(f"{k}_found", lambda m, i: span(k, m, i)) for k in patterns}
