@@ -8,6 +8,7 @@ together as matrices, long words are merged alone, and a word that was seen befo
 
 from __future__ import annotations
 
+import functools
 import json
 from collections.abc import Iterator
 
@@ -216,6 +217,12 @@ class BytePairTokenizer:
         return b"".join(map(self.token_bytes.__getitem__, ids)).decode("utf-8", "replace")
 
 
+@functools.lru_cache(maxsize=1)
+def shared_tokenizer(definition: str) -> BytePairTokenizer:
+    """The process's tokenizer; tasks that follow each other in it share the words it has seen."""
+    return BytePairTokenizer(definition)
+
+
 def _blocks(texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
     """Consecutive texts of about ``BLOCK_CHARS`` characters together, and the first one's place."""
     first, block, chars = 0, [], 0
@@ -243,7 +250,7 @@ def tokenize(documents: DataFrame, definition: str) -> DataFrame:
     empty text has no tokens and decodes to the empty text. Rows keep their number and order.
     """
     def encode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = BytePairTokenizer(definition)
+        tokenizer = shared_tokenizer(definition)
         for batch in batches:
             for first, texts in _blocks(batch.column("text")):
                 ids, bounds = tokenizer.encode(texts)
