@@ -66,3 +66,16 @@ def test_lines_are_not_shuffled_for_facts_about_their_file(spark, data_root, nam
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "BroadcastHashJoin [member_id" in plan and "shuffle_hash" not in plan
     assert not re.search(r"hashpartitioning\(member_id#\d+L?, \d+\)", plan)
+
+
+@pytest.mark.parametrize("name", ["operator_period_totals", "state_totals", "growth_all_operators", "warehouse_summary_rebuild"])
+def test_fact_lines_are_summed_up_before_any_shuffle(spark, data_root, name):
+    above, scans = [], 0
+    for line in plan_text(getattr(wj, name)(spark, f"{data_root}/sf0.01")).splitlines():
+        depth = len(re.match(r"[\s:+*()0-9-]*", line)[0])
+        above = [(d, node) for d, node in above if d < depth] + [(depth, line[depth:])]
+        if "FileScan" in line and "wh_expenses" in line and "amount" in line:
+            scans += 1
+            shuffle = max((k for k, (_, node) in enumerate(above) if node.startswith("Exchange")), default=0)
+            assert any("Aggregate" in node for _, node in above[shuffle:]), line
+    assert scans
