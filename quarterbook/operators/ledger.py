@@ -1,7 +1,7 @@
 """Ledger operators: from raw statement lines to staged and consolidated expense lines.
 
 A ledger file (a member of a quarterly archive) is identified by one or more key columns,
-``member_id`` for the line table or ``(blob_id, member_name)`` for lines read straight from
+``member_id`` for the line table, or an archive and the place in it for lines read straight from
 ZIP archives. File-scoped rules (leaf accounts, the money format test, the period source) are
 computed as small per-file tables and joined back on the file key, never as windows over
 a whole file, so one very large file is still spread over many tasks.
