@@ -13,14 +13,14 @@ one unknown word are summed up for each unit before them, so the probabilities a
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, fields, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.llm.storage import bitmap, in_bitmap, stored
+from quarterbook.llm.storage import bitmap, in_bitmap, shared, stored
 from quarterbook.llm.words import NOT_SPACE, Words, blocks, text_bytes
 
 #: Units: the end of a text, frequent words, classes of the dictionary's other words, and all words beyond.
@@ -219,7 +219,7 @@ class Model:
 
     ``table`` has the log-probability of each unit in each context, ``after`` and ``before`` the units'
     vectors, ``own`` those of each word and, last, zeros, and ``sums`` the logarithm of the weights of
-    all words of a unit for each unit before them.
+    all words of a unit for each unit before them. ``own`` and ``sums`` are empty until words are fitted.
     """
 
     vocabulary: Vocabulary
@@ -234,7 +234,11 @@ class Model:
     def of_units(cls, vocabulary: Vocabulary, runs: np.ndarray) -> Model:
         table, after, before = fit_units(runs.reshape(-1, UNITS))
         return cls(vocabulary, table.astype(np.float32), after, before, runs.reshape(UNITS, UNITS, UNITS).sum(0) + 1e-3,
-                   np.zeros((len(vocabulary.words) + 1, 2 * DIMENSIONS), np.float16), np.zeros((UNITS, UNITS)))
+                   np.zeros((0, 2 * DIMENSIONS), np.float16), np.zeros((UNITS, UNITS)))
+
+    def only(self, *parts: str) -> Model:
+        """The model with these parts alone, for tasks that need no more."""
+        return replace(self, **{part.name: None for part in fields(self) if part.name not in parts})
 
     def fit_words(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Own vectors from neighbours sorted by word: word, n, unit, held (in the dictionary), vectors."""
@@ -321,7 +325,7 @@ class Model:
 
 
 def _halves(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.float16).reshape(-1, 2 * DIMENSIONS)
+    return text_bytes(column.cast(pa.binary()))[0].view(np.float16).reshape(-1, 2 * DIMENSIONS)
 
 
 def classes(own: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -329,7 +333,7 @@ def classes(own: np.ndarray, weights: np.ndarray) -> np.ndarray:
     own = own.astype(np.float32)
     centres = own[np.argsort(-weights, kind="stable")[:BANDS]]
     for _ in range(20):
-        nearest = np.argmin((centres ** 2).sum(1) - 2 * own @ centres.T, 1)
+        nearest = np.argmin((centres ** 2).sum(1) - own @ (2 * centres).T, 1)
         size = np.bincount(nearest, weights, len(centres))
         sums = np.stack([np.bincount(nearest, weights * x, len(centres)) for x in own.T], 1)
         centres = np.where(size[:, None] > 0, sums / np.maximum(size, 1e-9)[:, None], centres).astype(np.float32)
@@ -363,23 +367,28 @@ def fit_model(training: DataFrame, counts: DataFrame) -> tuple[Model, DataFrame]
     vocabulary = Vocabulary.of(counts)
 
     def fit(vocabulary: Vocabulary, beyond: np.ndarray | None) -> tuple[Model, DataFrame, np.ndarray]:
-        runs = training.mapInArrow(lambda batches: count_runs(batches, vocabulary), "run long, n long").groupBy("run").agg(
-            F.sum("n").alias("n")).toPandas()  # at most UNITS^3 rows
-        run_counts = np.zeros(UNITS ** 3)
-        run_counts[runs["run"].to_numpy(np.int64)] = runs["n"]
-        model = Model.of_units(vocabulary, run_counts)
-        beside = training.mapInArrow(lambda batches: count_neighbours(batches, vocabulary, beyond), "word long, beside binary")
-        words = stored(beside.repartition("word").sortWithinPartitions("word").mapInArrow(
-            model.fit_words, "word long, n long, unit int, held boolean, vectors binary"), "word-vectors")
-        held = words.filter("held").select("word", "n", "vectors").toPandas()  # at most DICTIONARY rows
-        at = vocabulary.places(held["word"].to_numpy(np.int64).view(np.uint64))
-        model.own[at] = _halves(pa.array(held["vectors"], pa.binary()))
+        with shared(training, (vocabulary, beyond)) as held:
+            runs = training.mapInArrow(lambda batches: count_runs(batches, held.value[0]), "run long, n long").groupBy("run").agg(
+                F.sum("n").alias("n")).toPandas()  # at most UNITS^3 rows
+            run_counts = np.zeros(UNITS ** 3)
+            run_counts[runs["run"].to_numpy(np.int64)] = runs["n"]
+            model = Model.of_units(vocabulary, run_counts)
+            units = model.only("after", "before", "pairs")
+            beside = training.mapInArrow(lambda batches: count_neighbours(batches, *held.value), "word long, beside binary")
+            words = stored(beside.repartition("word").sortWithinPartitions("word").mapInArrow(
+                lambda batches: replace(units, vocabulary=held.value[0]).fit_words(batches),
+                "word long, n long, unit int, held boolean, vectors binary"), "word-vectors")
+        known = words.filter("held").select("word", "vectors").toArrow()  # at most DICTIONARY rows
+        at = vocabulary.places(known["word"].to_numpy().view(np.uint64))
+        model.own = np.zeros((len(vocabulary.words) + 1, 2 * DIMENSIONS), np.float16)
+        model.own[at] = _halves(known["vectors"])
         return model, words, at
 
     first, _, at = fit(vocabulary, None)
     units = np.where(vocabulary.units < SINGLE, vocabulary.units, REST)
     if len(at):
         units[at] = SINGLE + classes(first.own[at], vocabulary.counts[at].astype(float))
+    del first  # its vectors take as much memory as those of the next
     vocabulary = replace(vocabulary, units=units)
     outside = counts.filter(F.floor(F.log2("n") * BINS_PER_DOUBLING) < vocabulary.least)
     beyond = bitmap(outside.filter(F.col("n") >= OWN).select("word"))
@@ -387,7 +396,8 @@ def fit_model(training: DataFrame, counts: DataFrame) -> tuple[Model, DataFrame]
 
     weights = np.bincount(units, vocabulary.counts + 1.0, UNITS)
     weights[REST] = vocabulary.tokens + vocabulary.distinct + 1 - weights[:REST].sum()
-    added = words.mapInArrow(model.weigh, "place long, weight double").groupBy("place").agg(F.sum("weight").alias("weight")).toPandas()
+    added = words.mapInArrow(model.only("before").weigh, "place long, weight double").groupBy("place").agg(
+        F.sum("weight").alias("weight")).toPandas()
     sums = np.repeat(weights, UNITS)
     sums[added["place"].to_numpy(np.int64)] += added["weight"]
     model.sums = np.log(np.maximum(sums, 1.0)).reshape(UNITS, UNITS)
@@ -409,12 +419,13 @@ def score_documents(documents: DataFrame) -> DataFrame:
                     "word-counts")
     model, outside = fit_model(training, counts)
 
-    scored = stored(texts.select("doc_id", "text", "held_out", F.monotonically_increasing_id().alias("row")).mapInArrow(
-        lambda batches: score_texts(batches, model),
-        "doc_id long, n_tokens long, n_known long, log_counts double, model double, rare array<struct<word: long, beside: int>>, "
-        "held_out boolean, row long"), "text-scores")
+    with shared(texts, model) as held:
+        scored = stored(texts.select("doc_id", "text", "held_out", F.monotonically_increasing_id().alias("row")).mapInArrow(
+            lambda batches: score_texts(batches, held.value),
+            "doc_id long, n_tokens long, n_known long, log_counts double, model double, "
+            "rare array<struct<word: long, beside: int>>, held_out boolean, row long"), "text-scores")
     rare = scored.select("row", F.inline("rare")).join(outside, "word").select("row", "beside", "n", "vectors").mapInArrow(
-        model.score_rare, "row long, counts double, gain double").groupBy("row").agg(
+        model.only("table", "after", "before").score_rare, "row long, counts double, gain double").groupBy("row").agg(
         F.count("*").alias("rare_known"), F.sum("counts").alias("rare_counts"), F.sum("gain").alias("rare_gain"))
     added = F.coalesce("rare_counts", F.lit(0.0))
     size = float(np.log10(model.vocabulary.tokens + model.vocabulary.distinct + 1))

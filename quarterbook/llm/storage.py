@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import Any
+
 import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +39,20 @@ def stored(frame: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def shared(frame: DataFrame, value: Any) -> Iterator[Broadcast]:
+    """A broadcast value for the jobs that run inside the block.
+
+    What a function carries along stays in the driver's memory until the JVM happens to collect it;
+    this is freed at the end of the block, so large models don't pile up.
+    """
+    held = frame.sparkSession.sparkContext.broadcast(value)
+    try:
+        yield held
+    finally:
+        held.destroy()
+
+
 #: A bitmap has 2^26 bits (8 MB) however many values it stands for.
 BITMAP_BITS = 26
 
