@@ -5,7 +5,7 @@ from __future__ import annotations
 import unicodedata
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -13,7 +13,7 @@ from ..functions.keys import operator_id
 from ..functions.money import ledger_amount
 from ..functions.text import strip_ws
 from ..sources.files import stored
-from .ledger import _AMOUNT_SQL, _ID_SQL, _PLAIN_SQL, code_ancestry, file_money_format, leaf_codes, proper_prefixes
+from .ledger import _AMOUNT_SQL, _ID_SQL, _PLAIN_SQL, code_ancestry, file_money_format
 
 BALANCE_TYPE = "decimal(28,4)"
 
@@ -21,8 +21,10 @@ BALANCE_TYPE = "decimal(28,4)"
 def subtotal_check(lines: DataFrame) -> DataFrame:
     """Every subtotal of an operator's statement next to the sum of the leaf accounts below it.
 
-    A subtotal is an account that others of the same operator and file extend. Balances are added up
-    per account first, so only one row per account climbs the tree. Repeated rows of a file count once.
+    A subtotal is an account that others of the same operator and file extend. In order, an account's
+    extensions follow it at once, so a look at the next account tells leaves from subtotals. Distinct
+    rows are dealt out once, by operator and file, and stay there: a chart of accounts bounds such a
+    statement. Repeated rows of a file count once.
     """
     keys = ["member_id", "registry_id"]
     formats = stored(file_money_format(lines, ["member_id"], "vl_saldo_final"), "money-formats")
@@ -30,15 +32,20 @@ def subtotal_check(lines: DataFrame) -> DataFrame:
         "member_id", operator_id(F.col("reg_ans")).alias("registry_id"), strip_ws(F.col("cd_conta_contabil")).alias("account"),
         "descricao", "data", ledger_amount(F.col("vl_saldo_final"), F.col("_plain")).alias("amount"))
     listed = rows.filter(F.col("registry_id").isNotNull() & (F.col("account") != "")).distinct()
-    balances = stored(listed.groupBy(*keys, "account").agg(
-        F.coalesce(F.sum("amount"), F.lit(0)).cast(BALANCE_TYPE).alias("balance")), "account-balances")
-
-    leaves = balances.join(leaf_codes(balances.select(*keys, "account"), keys), [*keys, "account"], "left_semi")
-    climbed = proper_prefixes(leaves, keys, "balance").groupBy(*keys, F.col("prefix").alias("account")).agg(
-        F.sum("balance").cast(BALANCE_TYPE).alias("leaf_sum"))
-    return balances.join(climbed, [*keys, "account"]).select(
-        *keys, "account", F.col("balance").alias("reported"), "leaf_sum",
-        (F.col("balance") - F.col("leaf_sum")).cast(BALANCE_TYPE).alias("difference"))
+    balances = listed.select(*keys, "account", "amount").repartition(*keys).groupBy(*keys, "account").agg(
+        F.coalesce(F.sum("amount"), F.lit(0)).cast(BALANCE_TYPE).alias("balance"))
+
+    following = F.lead("account").over(Window.partitionBy(*keys).orderBy("account"))
+    extended = balances.withColumn("extended", F.coalesce(F.startswith(following, F.col("account")), F.lit(False)))
+    # a leaf counts for all its prefixes, and every account stands for itself
+    size = F.length("account")
+    sizes = F.when(F.col("extended"), F.array(size)).otherwise(F.sequence(F.lit(1), size))
+    climbed = extended.select(*keys, "account", "balance", "extended", F.explode(sizes).alias("_n")).groupBy(
+        *keys, F.expr("substring(account, 1, _n)").alias("account")).agg(
+        F.max(F.when(F.col("extended"), F.col("balance"))).alias("reported"),
+        F.sum(F.when(~F.col("extended"), F.col("balance"))).cast(BALANCE_TYPE).alias("leaf_sum"))
+    return climbed.filter(F.col("reported").isNotNull()).select(
+        *keys, "account", "reported", "leaf_sum", (F.col("reported") - F.col("leaf_sum")).cast(BALANCE_TYPE).alias("difference"))
 
 
 @F.arrow_udf(StringType())

@@ -26,6 +26,14 @@ def test_subtotals_equal_the_leaves_below_them(spark):
     assert got == {(1, 7, "4"): (D(60), D(60), D(0)), (1, 7, "41"): (D(31), D(30), D(1))}
 
 
+def test_subtotals_deal_out_statements_once(spark):
+    lines = statement(spark, (1, "7", "4", "a", "5"), (1, "7", "411", "b", "2"), (1, "7", "412", "c", "3"), (1, "7", "42", "d", "1"))
+    found = account_tree.subtotal_check(lines)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2 and plan.count("Join") == 1  # distinct rows, then statements; money formats
+    assert [(r.account, r.reported, r.leaf_sum, r.difference) for r in found.collect()] == [("4", 5, 6, -1)]
+
+
 def test_account_labels_ignore_case_spacing_and_unicode_form(spark):
     lines = statement(spark, (1, "7", "4", "Provisão  A", "1"), (1, "7", "4", " PROVISÃO A", "1"), (1, "7", "4", "b", "1"),
                       (1, "7", "4", "b", "1"), (1, "7", "411", None, "1"), (1, "7", "41", " ", "1"), (1, "7", "", "x", "1"))
